@@ -14,6 +14,9 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
+# Options for checking that text is one complete JSON object.
+JSON_OPTIONS_LENIENT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+
 # Write options: nulls are written as JSON null, never left out.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 

@@ -18,14 +18,30 @@ from connwatch import spec
 from connwatch.functions import codec
 
 PARSED = "_event"
+UNREADABLE = "_unreadable"
 
 
 def with_parsed_event(messages: DataFrame) -> DataFrame:
-    """Messages in the topic layout plus the parsed event struct, parsed exactly once."""
-    return messages.select(
+    """Messages plus ``value_text``, the parsed event struct and an ``_unreadable`` flag.
+
+    The value is parsed exactly once.  A message the parser flags as corrupt is
+    checked again, and only then, for being a complete JSON object: text cut
+    short keeps none of the fields read before the cut.
+    """
+    raw = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
-        codec.parse_log_event(codec.utf8_text("value")).alias(PARSED),
-    )
+        codec.utf8_text("value").alias("value_text"),
+    ).select("*", codec.parse_log_event(F.col("value_text")).alias("_raw_event"))
+    corrupt = F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").isNotNull()
+    as_object = F.from_json(F.col("value_text"), "map<string,string>", codec.JSON_OPTIONS_LENIENT)
+    unreadable = F.when(corrupt, as_object.isNull()).otherwise(F.lit(False))
+    flagged = raw.select("*", unreadable.alias(UNREADABLE))
+    event = F.when(F.col(UNREADABLE), F.struct(
+        F.lit(None).cast("string").alias("timestamp"), F.lit(None).cast("string").alias("device_id"),
+        F.lit(None).cast(spec.record_struct()).alias("features"),
+        F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").alias(spec.CORRUPT_COLUMN))).otherwise(F.col("_raw_event"))
+    return flagged.select("partition", "offset", "arrival", "value", "value_text", event.alias(PARSED),
+                          UNREADABLE)
 
 
 def parse_log_events(messages: DataFrame) -> DataFrame:

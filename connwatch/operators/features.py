@@ -33,10 +33,7 @@ def _is_bad(df: DataFrame, c: str) -> Column:
 def first_bad_input(df: DataFrame, columns: list[str] | None = None) -> Column:
     """Name of the first model input (model order) that is null or NaN, else null."""
     columns = columns or spec.MODEL_INPUTS
-    expr = F.lit(None).cast("string")
-    for c in reversed(columns):
-        expr = F.when(_is_bad(df, c), F.lit(c)).otherwise(expr)
-    return expr
+    return F.coalesce(*[F.when(_is_bad(df, c), F.lit(c)) for c in columns])
 
 
 def inputs_valid(df: DataFrame, columns: list[str] | None = None) -> Column:

@@ -28,13 +28,19 @@ def with_parsed_event(messages: DataFrame) -> DataFrame:
     checked again, and only then, for being a complete JSON object: text cut
     short keeps none of the fields read before the cut.
     """
+    # The parse is guarded by spark_partition_id(), which is nondeterministic:
+    # the optimizer then cannot push later filters below this projection,
+    # which would copy the whole JSON parse into the filter once per field
+    # it reads.  Each message is parsed exactly once.
     raw = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         codec.utf8_text("value").alias("value_text"),
-    ).select("*", codec.parse_log_event(F.col("value_text")).alias("_raw_event"))
+    ).select("*", F.when(F.spark_partition_id() >= 0, codec.parse_log_event(F.col("value_text")))
+             .alias("_raw_event"))
     corrupt = F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").isNotNull()
     as_object = F.from_json(F.col("value_text"), "map<string,string>", codec.JSON_OPTIONS_LENIENT)
-    unreadable = F.when(corrupt, as_object.isNull()).otherwise(F.lit(False))
+    unreadable = F.when(F.spark_partition_id() >= 0,
+                        F.when(corrupt, as_object.isNull()).otherwise(F.lit(False)))
     flagged = raw.select("*", unreadable.alias(UNREADABLE))
     event = F.when(F.col(UNREADABLE), F.struct(
         F.lit(None).cast("string").alias("timestamp"), F.lit(None).cast("string").alias("device_id"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from connwatch import spec
 from connwatch.operators.features import inputs_valid, require_columns
@@ -155,10 +156,12 @@ def score_with_model(df: DataFrame, model_factory, scaler: Scaler | None = None,
     """
     import pandas as pd  # executors need pandas and pyarrow for Arrow batches
 
+    from connwatch import session
+    session.ship_package(df.sparkSession)
     require_columns(df, spec.MODEL_INPUTS)
     means = {c: float(scaler.mean[c]) for c in spec.NUMERIC} if scaler else None
     scales = {c: (float(scaler.scale[c]) or 1.0) for c in spec.NUMERIC} if scaler else None
-    out_schema = df.schema.add("prediction", "int")
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField("prediction", T.IntegerType())])
     inputs = list(spec.MODEL_INPUTS)
     numeric = list(spec.NUMERIC)
 

@@ -130,7 +130,11 @@ REASON_ORDER = ["empty", "unreadable", "no_device", "no_features", "bad_input"]
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Every message that cannot be scored, with its first reason and first bad input."""
-    p = parse.with_parsed_event(messages)
+    return quarantine_parsed(parse.with_parsed_event(messages))
+
+
+def quarantine_parsed(p: DataFrame) -> DataFrame:
+    """As quarantine, from messages already parsed by ``parse.with_parsed_event``."""
     flat = p.select("partition", "offset", "value_text", F.col(parse.PARSED).alias("_e"), parse.UNREADABLE,
                     *parse.flat_columns(parse.PARSED))
     not_object = F.col(parse.UNREADABLE)

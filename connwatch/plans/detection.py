@@ -20,7 +20,13 @@ from connwatch.sources.tables import Tables
 def scored_messages(messages: DataFrame, scaler: scoring.Scaler, model: scoring.LinearModel,
                     keep: tuple[str, ...] = ("arrival",)) -> DataFrame:
     """Scorable log messages, flattened and unscaled, with score, prediction and status."""
-    flat = parse.flatten_log_events(messages, keep=keep)
+    return scored_parsed(parse.with_parsed_event(messages), scaler, model, keep)
+
+
+def scored_parsed(parsed: DataFrame, scaler: scoring.Scaler, model: scoring.LinearModel,
+                  keep: tuple[str, ...] = ("arrival",)) -> DataFrame:
+    """As scored_messages, from messages already parsed by ``parse.with_parsed_event``."""
+    flat = parsed.select("partition", "offset", *parse.flat_columns(), *keep)
     ok = flat.where(features.scorable(flat))
     scored = scoring.predict_attack(ok, scaler, model)
     return scored.withColumn("status", scoring.status_of(F.col("prediction")))

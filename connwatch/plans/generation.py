@@ -44,6 +44,16 @@ def log_event_values(events: DataFrame) -> DataFrame:
     return events.select("record_id", codec.log_event_json(F.col("timestamp"), F.col("device_id")).alias("value"))
 
 
+def publish_values(values: DataFrame, topic: Topic, key: str = "record_id") -> None:
+    """Publish JSON values to a topic; a folder topic keeps ``key`` as the message offset."""
+    if topic.is_kafka:
+        write_topic(values.select("value"), topic)
+        return
+    write_topic(values.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic.name).alias("topic"),
+                              F.spark_partition_id().alias("partition"), F.col(key).alias("offset"),
+                              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")), topic)
+
+
 def generate_log_events(df: DataFrame, n: int = 100_000, n_devices: int = 10, synthetic_ratio: float = 0.5,
                         seed: int = 42, event_time: datetime | None = None,
                         domains: dict[str, list[str]] | None = None) -> DataFrame:
@@ -70,10 +80,7 @@ def generate_log_events_job(df: DataFrame, topic: Topic, totals_path: str | None
     """
     events = generate_log_events(df, **params)
     events = events.checkpoint(eager=True)
-    published = events.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic.name).alias("topic"),
-                              F.spark_partition_id().alias("partition"), F.col("draw_id").alias("offset"),
-                              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
-    write_topic(published if not topic.is_kafka else events.select("value"), topic)
+    publish_values(events, topic, key="draw_id")
     if totals_path:
         totals = records.running_class_counts(
             events.select(F.col("draw_id"), F.when(F.col("class") == "normal", F.lit(spec.NORMAL_LABEL))

@@ -72,3 +72,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file written by write_text."""
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run Python on the executors (``mapInPandas``) pickle references
+    to the package's functions; the package is zipped once on the driver and
+    added with ``addPyFile`` so Spark distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_connwatch_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="connwatch-pkg-"), "connwatch.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join("connwatch", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    sc._connwatch_shipped = True

@@ -59,3 +59,21 @@ def select_model_features(df: DataFrame, keys: tuple[str, ...] = ("partition", "
 def scorable(df: DataFrame) -> Column:
     """A flattened log row can be scored: device present and all 41 inputs present, not NaN."""
     return F.col("device_id").isNotNull() & inputs_valid(df)
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where a wide condition holds, filtered on one computed flag.
+
+    The condition is evaluated once into a column guarded by the
+    nondeterministic spark_partition_id(), so the optimizer neither copies it
+    into earlier projections nor derives a constraint per column from it;
+    with the 41 input checks and the filters MLlib adds, that inference would
+    otherwise grow without bound.
+    """
+    flagged = df.withColumn("_keep", F.when(F.spark_partition_id() >= 0, condition))
+    return flagged.where(F.col("_keep")).drop("_keep")
+
+
+def scorable_rows(df: DataFrame) -> DataFrame:
+    """The flattened log rows that can be scored."""
+    return keep_where(df, scorable(df))

@@ -42,7 +42,9 @@ def with_parsed_event(messages: DataFrame) -> DataFrame:
     unreadable = F.when(F.spark_partition_id() >= 0,
                         F.when(corrupt, as_object.isNull()).otherwise(F.lit(False)))
     flagged = raw.select("*", unreadable.alias(UNREADABLE))
-    event = F.when(F.col(UNREADABLE), F.struct(
+    # The same guard on the final event keeps every later filter above it,
+    # where the flattened fields are plain field accesses.
+    event = F.when(F.spark_partition_id() < 0, F.lit(None)).when(F.col(UNREADABLE), F.struct(
         F.lit(None).cast("string").alias("timestamp"), F.lit(None).cast("string").alias("device_id"),
         F.lit(None).cast(spec.record_struct()).alias("features"),
         F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").alias(spec.CORRUPT_COLUMN))).otherwise(F.col("_raw_event"))

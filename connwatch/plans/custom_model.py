@@ -35,5 +35,5 @@ def weighted_rules_model() -> WeightedRulesModel:
 def score_with_custom_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     flat = parse.flatten_log_events(t.log_messages())
-    ok = flat.where(features.scorable(flat))
+    ok = features.scorable_rows(flat)
     return scoring.score_with_model(ok, weighted_rules_model, t.scaler())

@@ -27,7 +27,7 @@ def scored_parsed(parsed: DataFrame, scaler: scoring.Scaler, model: scoring.Line
                   keep: tuple[str, ...] = ("arrival",)) -> DataFrame:
     """As scored_messages, from messages already parsed by ``parse.with_parsed_event``."""
     flat = parsed.select("partition", "offset", *parse.flat_columns(), *keep)
-    ok = flat.where(features.scorable(flat))
+    ok = features.scorable_rows(flat)
     scored = scoring.predict_attack(ok, scaler, model)
     return scored.withColumn("status", scoring.status_of(F.col("prediction")))
 
@@ -97,7 +97,7 @@ def top_attacking_devices(messages: DataFrame, scaler, model, top: int = 10) ->
 def feature_drift(messages: DataFrame, stats: DataFrame) -> DataFrame:
     """Live mean and spread of each numeric feature over scorable messages, against the fitted scaler."""
     flat = parse.flatten_log_events(messages)
-    ok = flat.where(features.scorable(flat))
+    ok = features.scorable_rows(flat)
     aggs = []
     for c in spec.NUMERIC:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]

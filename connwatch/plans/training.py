@@ -53,7 +53,7 @@ def train_attack_classifier(train: DataFrame, model_path: str, kind: str = "logi
                             max_iter: int = 20, hidden: int = 16) -> PipelineModel:
     """Fit preprocessing and a classifier (``logistic`` or ``network``) and save them together."""
     rows = with_target(train)
-    rows = rows.where(features.inputs_valid(rows))
+    rows = features.keep_where(rows, features.inputs_valid(rows))
     prep = Pipeline(stages=preprocessing_stages()).fit(rows)
     if kind == "logistic":
         clf = LogisticRegression(featuresCol="_features", labelCol=TARGET, maxIter=max_iter)
@@ -71,7 +71,7 @@ def train_attack_classifier(train: DataFrame, model_path: str, kind: str = "logi
 
 def predict_with(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Rows with all 41 inputs scored by a saved pipeline: the input columns plus prediction (int)."""
-    ok = df.where(features.inputs_valid(df))
+    ok = features.keep_where(df, features.inputs_valid(df))
     out = model.transform(ok)
     return out.select(*df.columns, F.col("prediction").cast("int").alias("prediction"))
 
@@ -98,7 +98,7 @@ def train_network_attack_classifier_table(spark: SparkSession, tables_dir: str)
 def scored_log_events(messages: DataFrame, model: PipelineModel) -> DataFrame:
     """Status events of scorable log messages under a saved pipeline (batch or stream)."""
     flat = parse.flatten_log_events(messages)
-    ok = flat.where(features.scorable(flat))
+    ok = features.scorable_rows(flat)
     scored = model.transform(ok)
     return scoring.to_status_events(scored.withColumn("prediction", F.col("prediction").cast("int")))
 

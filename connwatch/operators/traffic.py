@@ -147,3 +147,13 @@ def quarantine_parsed(p: DataFrame) -> DataFrame:
     out = flat.select("partition", "offset", reason.alias("reason"),
                       F.when(reason == "bad_input", bad).alias("bad_column"), "value_text")
     return out.where(F.col("reason").isNotNull())
+
+
+def rejects_by_reason_per_hour(messages: DataFrame) -> DataFrame:
+    """Unscorable messages per UTC hour of arrival and reject reason, with devices affected."""
+    p = parse.with_parsed_event(messages)
+    q = quarantine_parsed(p).join(p.select("partition", "offset", "arrival",
+                                           F.col(f"{parse.PARSED}.device_id").alias("device_id")),
+                                  ["partition", "offset"])
+    return q.groupBy(timefmt.hour_floor("arrival").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.countDistinct("device_id").alias("devices"))

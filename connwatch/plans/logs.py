@@ -61,3 +61,8 @@ def approx_top_services_table(spark: SparkSession, tables_dir: str) -> DataFrame
 def unseen_category_values_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return traffic.unseen_category_values(t.log_messages(), t.conn_records())
+
+
+def rejects_by_reason_per_hour_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of arrival, unscorable log messages by reject reason: a broken producer shows up here."""
+    return traffic.rejects_by_reason_per_hour(Tables(spark, tables_dir).log_messages())

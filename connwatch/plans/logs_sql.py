@@ -109,3 +109,13 @@ SELECT column_name, value, count(*) AS messages, count(DISTINCT device_id) AS de
 FROM lv WHERE NOT EXISTS (SELECT 1 FROM dom WHERE dom.column_name = lv.column_name AND dom.value = lv.value)
 GROUP BY 1, 2
 """
+
+REJECTS_BY_REASON_PER_HOUR_SQL = f"""WITH q AS ({QUARANTINE_LOG_MESSAGES_SQL.strip()}),
+a AS (SELECT "partition", "offset", "timestamp" AS arrival, value FROM log_messages),
+k AS (SELECT q.reason, a.arrival, CASE WHEN q.reason NOT IN ('empty', 'unreadable') THEN q.value_text END AS vt
+      FROM q JOIN a USING ("partition", "offset")),
+j AS (SELECT reason, arrival, CASE WHEN json_type(vt, '$.device_id') = 'VARCHAR'
+                                  THEN json_extract_string(vt, '$.device_id') END AS device_id FROM k)
+SELECT {hour_of('arrival')} AS hour, reason, count(*) AS messages, count(DISTINCT device_id) AS devices
+FROM j GROUP BY 1, 2
+"""

@@ -16,7 +16,8 @@ CASES = [
                                 "feature_drift"]),
     (logs, logs_sql, ["parse_log_events", "flatten_log_events", "select_model_features", "quarantine_log_messages",
                       "hourly_device_traffic", "devices_last_seen", "delivery_delay_profile", "late_log_events",
-                      "dedupe_log_messages", "approx_top_services", "unseen_category_values"]),
+                      "dedupe_log_messages", "approx_top_services", "unseen_category_values",
+                      "rejects_by_reason_per_hour"]),
     (status, status_sql, ["latest_device_status", "device_status_view", "latest_status_by_event_time",
                           "status_flips", "attack_episodes", "status_confusion_counts", "read_status_events"]),
     (records, records_sql, ["split_by_class", "class_counts", "category_domains", "category_frequencies",

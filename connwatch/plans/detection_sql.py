@@ -64,3 +64,17 @@ FROM scaler_stats s LEFT JOIN live l USING (column_name)
 
 
 FEATURE_DRIFT_SQL = _feature_drift_sql()
+
+
+def _to_status_events_sql() -> str:
+    from connwatch.plans.sql_common import linear_score_sql, parsed_logs_cte, valid_inputs_sql
+    return f"""WITH {parsed_logs_cte()},
+scorable AS (SELECT *, "partition" * 10000000000 + "offset" AS row_key FROM lm WHERE {valid_inputs_sql()}),
+{linear_score_sql()}
+SELECT lm."partition", lm."offset", lm.device_id, lm."timestamp",
+       CASE WHEN sc.score > 0 THEN 'ATTACK' ELSE 'NORMAL' END AS status, lm."label" AS original_label
+FROM lm LEFT JOIN scores sc ON sc.row_key = lm."partition" * 10000000000 + lm."offset"
+"""
+
+
+TO_STATUS_EVENTS_SQL = _to_status_events_sql()

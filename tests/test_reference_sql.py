@@ -36,3 +36,27 @@ def test_job_matches_reference_sql(spark, tables_root, module, sql_module, name,
     job = getattr(module, f"{name}_table")
     sql = getattr(sql_module, f"{name.upper()}_SQL")
     oracle.compare(job(spark, folder), sql, folder)
+
+
+STREAM_CASES = [
+    ("streaming_detection", "connwatch.streaming.detection", "streaming_detection_table"),
+    ("read_log_stream", "connwatch.streaming.logs", "read_log_stream_table"),
+    ("streaming_class_counts", "connwatch.streaming.logs", "streaming_class_counts_table"),
+    ("archive_status_events", "connwatch.streaming.status", "archive_status_events_table"),
+    ("attack_counts_per_minute", "connwatch.streaming.status", "attack_counts_per_minute_table"),
+    ("device_status_board", "connwatch.streaming.status", "device_status_board_table"),
+    ("upsert_device_status", "connwatch.plans.device_state", "upsert_device_status_table"),
+    ("backfill_detection", "connwatch.plans.backfill", "backfill_detection_table"),
+    ("to_status_events", "connwatch.plans.detection", "to_status_events_table"),
+]
+
+
+@pytest.mark.parametrize("name,module,func", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_final_result_matches_reference_sql(spark, small, name, module, func):
+    import importlib
+
+    from connwatch.plans import detection_sql
+    from connwatch.streaming import streaming_sql
+    job = getattr(importlib.import_module(module), func)
+    sql = getattr(streaming_sql, f"{name.upper()}_SQL", None) or getattr(detection_sql, f"{name.upper()}_SQL")
+    oracle.compare(job(spark, small), sql, small)

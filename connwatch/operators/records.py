@@ -57,11 +57,14 @@ MAX_DOMAIN_VALUES = 100_000
 
 def collect_domains(df: DataFrame) -> dict[str, list[str]]:
     """Category domains as Python lists, with their size checked before collecting."""
-    d = category_domains(df)
-    sizes = {r["column_name"]: r["n_values"] for r in d.select("column_name", "n_values").collect()}
-    if sum(sizes.values()) > MAX_DOMAIN_VALUES:
-        raise ValueError(f"category domains hold {sum(sizes.values())} values; more than {MAX_DOMAIN_VALUES}")
-    rows = d.select("column_name", "domain").collect()
+    d = category_domains(df).cache()
+    try:
+        total = d.agg(F.sum("n_values")).first()[0] or 0
+        if total > MAX_DOMAIN_VALUES:
+            raise ValueError(f"category domains hold {total} values; more than {MAX_DOMAIN_VALUES}")
+        rows = d.select("column_name", "domain").collect()
+    finally:
+        d.unpersist()
     return {r["column_name"]: list(r["domain"]) for r in rows}
 
 

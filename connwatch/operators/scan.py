@@ -23,6 +23,18 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a costly input once to the session's checkpoint folder (shared storage).
+
+    A chunked scan reads its input three times (quantiles, local scan, chunk
+    totals); inputs that parse messages are materialized first so each
+    message is parsed once.
+    """
+    from connwatch import session
+    session.checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def default_chunks(df: DataFrame) -> int:
     """Chunks per scan: enough to keep every core busy on a single key."""
     par = df.sparkSession.sparkContext.defaultParallelism

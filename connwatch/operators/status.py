@@ -74,7 +74,8 @@ def latest_status_by_event_time(events: DataFrame) -> DataFrame:
 
 def status_flips(events: DataFrame, chunks: int | None = None) -> DataFrame:
     """Per device, in arrival order: events, flips, flips to ATTACK and flips to NORMAL."""
-    e = events.where(F.col("device_id").isNotNull())
+    e = scan.materialize(events.where(F.col("device_id").isNotNull())
+                         .select("device_id", "arrival", "partition", "offset", "status"))
     order = [F.col("arrival"), F.col("partition"), F.col("offset")]
     p = scan.with_previous(e, ["device_id"], order, F.unix_micros("arrival"), ["status"], chunks=chunks)
     flip = F.col("has_prev") & ~F.col("status").eqNullSafe(F.col("prev_status"))
@@ -96,7 +97,9 @@ def attack_episodes(events: DataFrame, gap_seconds: float = 300.0, chunks: int |
     e = (events.where(F.col("device_id").isNotNull())
          .withColumn("event_time", timefmt.event_time("timestamp"))
          .where(F.col("event_time").isNotNull())
-         .withColumn("_t", F.unix_micros("event_time")))
+         .withColumn("_t", F.unix_micros("event_time"))
+         .select("device_id", "event_time", "_t", "arrival", "partition", "offset", "status"))
+    e = scan.materialize(e)
     order = [F.col("event_time"), F.col("arrival"), F.col("partition"), F.col("offset")]
     p = scan.with_previous(e, ["device_id"], order, F.col("_t"), ["status", "_t"], chunks=chunks)
     is_attack = F.col("status").eqNullSafe(F.lit(spec.STATUS_ATTACK))

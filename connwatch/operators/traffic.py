@@ -59,6 +59,7 @@ def late_log_events(messages: DataFrame, threshold_seconds: float = 600.0, chunk
     """
     f = parse.flatten_log_events(messages).select("partition", "offset", "device_id", "timestamp")
     f = f.withColumn("event_time", timefmt.event_time("timestamp")).where(F.col("event_time").isNotNull())
+    f = scan.materialize(f.drop("timestamp"))
     r = scan.running(f, ["partition"], [F.col("offset")], F.col("offset"),
                      {"max_seen": ("max", F.col("event_time"))}, inclusive=False, chunks=chunks)
     lag = (F.unix_micros("max_seen") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
@@ -133,10 +134,13 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return quarantine_parsed(parse.with_parsed_event(messages))
 
 
-def quarantine_parsed(p: DataFrame) -> DataFrame:
-    """As quarantine, from messages already parsed by ``parse.with_parsed_event``."""
-    flat = p.select("partition", "offset", "value_text", F.col(parse.PARSED).alias("_e"), parse.UNREADABLE,
-                    *parse.flat_columns(parse.PARSED))
+def quarantine_parsed(p: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """As quarantine, from messages already parsed by ``parse.with_parsed_event``.
+
+    ``extra`` carries ``arrival`` or ``device_id`` along with each reject.
+    """
+    flat = p.select("partition", "offset", "arrival", "value_text", F.col(parse.PARSED).alias("_e"),
+                    parse.UNREADABLE, *parse.flat_columns(parse.PARSED))
     not_object = F.col(parse.UNREADABLE)
     bad = features.first_bad_input(flat)
     reason = (F.when(F.col("value_text").isNull() | (F.length("value_text") == 0), F.lit("empty"))
@@ -145,15 +149,12 @@ def quarantine_parsed(p: DataFrame) -> DataFrame:
               .when(F.col("_e.features").isNull(), F.lit("no_features"))
               .when(bad.isNotNull(), F.lit("bad_input")))
     out = flat.select("partition", "offset", reason.alias("reason"),
-                      F.when(reason == "bad_input", bad).alias("bad_column"), "value_text")
+                      F.when(reason == "bad_input", bad).alias("bad_column"), "value_text", *extra)
     return out.where(F.col("reason").isNotNull())
 
 
 def rejects_by_reason_per_hour(messages: DataFrame) -> DataFrame:
     """Unscorable messages per UTC hour of arrival and reject reason, with devices affected."""
-    p = parse.with_parsed_event(messages)
-    q = quarantine_parsed(p).join(p.select("partition", "offset", "arrival",
-                                           F.col(f"{parse.PARSED}.device_id").alias("device_id")),
-                                  ["partition", "offset"])
+    q = quarantine_parsed(parse.with_parsed_event(messages), extra=("arrival", "device_id"))
     return q.groupBy(timefmt.hour_floor("arrival").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("device_id").alias("devices"))

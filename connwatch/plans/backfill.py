@@ -30,8 +30,8 @@ def backfill_detection_job(messages: DataFrame, scaler, model, out_path: str, re
     rows = backfill_rows(messages, scaler, model)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
          .parquet(out_path))
-    rejects = traffic.quarantine_parsed(parsed).join(
-        parsed.select("partition", "offset", timefmt.utc_date("arrival").alias("arrival_date")), ["partition", "offset"])
+    rejects = traffic.quarantine_parsed(parsed, extra=("arrival",)).withColumn(
+        "arrival_date", timefmt.utc_date("arrival"))
     (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date")
             .parquet(rejects_path))
     schema = rows.schema

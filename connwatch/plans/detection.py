@@ -80,18 +80,15 @@ def device_attack_share(messages: DataFrame, scaler, model) -> DataFrame:
 def top_attacking_devices(messages: DataFrame, scaler, model, top: int = 10) -> DataFrame:
     """Devices ranked by ATTACK verdicts (rank = 1 + devices with more), ties at the cut kept.
 
-    The per-device table is reduced to candidates before ranking: a device can
-    only rank within ``top`` if fewer than ``top`` devices have more attacks,
-    so the global rank runs over the devices whose attack count is at least
-    the ``top``-th largest count, found by a distributed top-k.
+    The rank filter over the per-device table becomes a window group limit:
+    each partition keeps only its own top ``top`` (with ties) before the few
+    survivors meet in one task, so no task sees every device.
     """
     per_device = device_attack_share(messages, scaler, model).where(F.col("attacks") > 0)
-    cut = (per_device.select("attacks").orderBy(F.col("attacks").desc()).limit(top)
-           .agg(F.min("attacks").alias("cut")))
-    cand = per_device.join(F.broadcast(cut), F.col("attacks") >= F.col("cut")).drop("cut")
     w = Window.orderBy(F.col("attacks").desc())
-    ranked = cand.withColumn("rank", F.rank().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("rank", "device_id", "attacks", "messages")
+    ranked = per_device.withColumn("rank", F.rank().over(w))
+    return ranked.where(F.col("rank") <= top).select(F.col("rank").cast("int").alias("rank"), "device_id",
+                                                     "attacks", "messages")
 
 
 def feature_drift(messages: DataFrame, stats: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from connwatch.sources.tables import Tables
 
 def load_connection_csv_job(lines: DataFrame, out_path: str, refused_path: str) -> DataFrame:
     """Write the typed rows of accepted files and the refused-file report; return the typed table."""
-    typed, refused = csv_lines.load_connection_csv(lines)
-    refused.write.mode("overwrite").parquet(refused_path)
-    typed.write.mode("overwrite").parquet(out_path)
-    return lines.sparkSession.read.parquet(out_path)
+    spark = lines.sparkSession
+    checked = csv_lines.typed_with_check(csv_lines.read_connections_csv(lines))
+    csv_lines.refused_files(checked).write.mode("overwrite").parquet(refused_path)
+    refused = spark.read.parquet(refused_path)
+    csv_lines.accepted_rows(checked, refused).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def load_connection_csv_table(spark: SparkSession, tables_dir: str) -> DataFrame:

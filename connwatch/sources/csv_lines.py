@@ -126,11 +126,15 @@ def refused_files(checked: DataFrame) -> DataFrame:
     return first.select("file_name", F.col("b.line_no").alias("line_no"), F.col("b.column_name").alias("column_name"))
 
 
+def accepted_rows(checked: DataFrame, refused: DataFrame) -> DataFrame:
+    """Typed rows of the files not refused; an NA label is null."""
+    accepted = checked.join(refused.select("file_name"), "file_name", "left_anti")
+    label = F.when(F.col(spec.LABEL) == "NA", F.lit(None)).otherwise(F.col(spec.LABEL))
+    return accepted.select("file_name", "line_no", *spec.FEATURES, label.alias(spec.LABEL))
+
+
 def load_connection_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows of accepted files, refused files with one bad line and column each)."""
     checked = typed_with_check(read_connections_csv(lines))
     refused = refused_files(checked)
-    accepted = checked.join(refused.select("file_name"), "file_name", "left_anti")
-    label = F.when(F.col(spec.LABEL) == "NA", F.lit(None)).otherwise(F.col(spec.LABEL))
-    typed = accepted.select("file_name", "line_no", *spec.FEATURES, label.alias(spec.LABEL))
-    return typed, refused
+    return accepted_rows(checked, refused), refused

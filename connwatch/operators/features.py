@@ -33,7 +33,10 @@ def _is_bad(df: DataFrame, c: str) -> Column:
 def first_bad_input(df: DataFrame, columns: list[str] | None = None) -> Column:
     """Name of the first model input (model order) that is null or NaN, else null."""
     columns = columns or spec.MODEL_INPUTS
-    return F.coalesce(*[F.when(_is_bad(df, c), F.lit(c)) for c in columns])
+    # An array of flags and the position of the first true one keeps the
+    # generated code split into small methods.
+    pos = F.array_position(F.array(*[_is_bad(df, c) for c in columns]), True)
+    return F.when(pos > 0, F.element_at(F.array(*[F.lit(c) for c in columns]), pos.cast("int")))
 
 
 def inputs_valid(df: DataFrame, columns: list[str] | None = None) -> Column:

@@ -85,10 +85,14 @@ def typed_with_check(rows: DataFrame) -> DataFrame:
     typed = parsed.select(
         "*",
         *[F.when(_blank(F.col(c)), F.lit(None)).otherwise(values[c]).alias(f"_v_{c}") for c in spec.NUMBER_FEATURES])
-    # A flat coalesce (not nested CASE) keeps the generated code shallow.
-    bad_expr = F.coalesce(*[
-        F.when(~_blank(F.col(c)) & (~F.col(f"_n_{c}") | F.col(f"_v_{c}").isNull()), F.lit(c))
-        for c in spec.NUMBER_FEATURES])
+    # One flag per column in an array, then the position of the first true
+    # one: the generated code stays split into small methods.
+    flags = F.array(*[~_blank(F.col(c)) & (~F.col(f"_n_{c}") | F.col(f"_v_{c}").isNull())
+                      for c in spec.NUMBER_FEATURES])
+    typed = typed.withColumn("_flags", flags)
+    pos = F.array_position(F.col("_flags"), True)
+    names = F.array(*[F.lit(c) for c in spec.NUMBER_FEATURES])
+    bad_expr = F.when(pos > 0, F.element_at(names, pos.cast("int")))
     out = typed.select("file_name", "line_no", *[F.col(f"_v_{c}").alias(c) if c in spec.NUMBER_FEATURES else F.col(c)
                                                   for c in spec.RECORD_COLUMNS], bad_expr.alias("_bad_column"))
     return out

@@ -34,3 +34,10 @@ def test_stream_scoring_equals_batch(spark, small, scratch):
     got = spark.read.parquet(f"{scratch}/events")
     want = training.scored_log_events(t.log_messages(), PipelineModel.load(model_path))
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+
+
+def test_trained_verdicts_on_log_topic_agree_with_labels(spark, medium):
+    df = training.score_logs_with_trained_model_table(spark, medium)
+    labelled = df.where(F.col("original_label").isNotNull())
+    truth = F.when(F.col("original_label") == "normal", "NORMAL").otherwise("ATTACK")
+    assert labelled.where(F.col("status") == truth).count() / labelled.count() >= 0.85

@@ -1,0 +1 @@
+"""connwatch: connection-log attack detection, device status and data preparation on Spark."""

@@ -1,4 +1,4 @@
-"""Log events from labelled records: the simulator's data work, done in bulk.
+"""Log events from labelled records, generated in bulk for testing and load generation.
 
 ``build_log_events`` wraps records as events; ``generate_log_events`` draws a
 balanced, partly perturbed set of them for a fleet of devices and publishes
@@ -74,8 +74,8 @@ def generate_log_events(df: DataFrame, n: int = 100_000, n_devices: int = 10, sy
 def generate_log_events_job(df: DataFrame, topic: Topic, totals_path: str | None = None, **params) -> DataFrame:
     """Generate events, publish them to ``topic`` and record running class totals.
 
-    The running normal and attack totals in draw order (as the simulator
-    printed them) are written to ``totals_path``; the final totals are logged.
+    The running normal and attack totals in draw order are written to
+    ``totals_path``; the final totals are logged.
     Returns the published events.
     """
     events = generate_log_events(df, **params)

@@ -84,8 +84,31 @@ def jitter_rates(df: DataFrame, seed: int = 42, key: str = "record_id") -> DataF
     return _replace(df, jittered_rates(seed, key))
 
 
-def resample_categories(df: DataFrame, domains: dict[str, list[str]], seed: int = 42, key: str = "record_id",
+def _resample_by_join(df: DataFrame, domains: records.DomainIndex, seed: int, key: str, p: float,
+                      gate: Column | None = None) -> DataFrame:
+    """Resample categoricals from a large domain: draw a position, equi-join it to the value there."""
+    out = df
+    for c in spec.CATEGORICAL:
+        k = domains.sizes.get(c, 0)
+        if k == 0:
+            continue
+        swap = noise.bernoulli(seed, f"swap:{c}", p, key)
+        if gate is not None:
+            swap = swap & gate
+        pos = (F.floor(noise.uniform(seed, f"pick:{c}", key) * k) + 1).cast("bigint")
+        out = out.withColumn(f"_pick_{c}", F.when(swap, pos))
+        values = domains.values_of(c).withColumnRenamed("_idx", f"_pick_{c}").withColumnRenamed("value", f"_new_{c}")
+        out = out.join(values, f"_pick_{c}", "left")
+        out = out.withColumn(c, F.when(F.col(f"_pick_{c}").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)))
+        out = out.drop(f"_pick_{c}", f"_new_{c}")
+    return out.select(*df.columns)
+
+
+def resample_categories(df: DataFrame, domains, seed: int = 42, key: str = "record_id",
                         p: float = 0.2) -> DataFrame:
+    """Resample categoricals; ``domains`` is a dict of literal lists or a ``records.DomainIndex``."""
+    if isinstance(domains, records.DomainIndex):
+        return _resample_by_join(df, domains, seed, key, p)
     return _replace(df, resampled_categories(domains, seed, key, p))
 
 
@@ -102,11 +125,16 @@ def augment_records(df: DataFrame, domains: dict[str, list[str]], synthetic_rati
     """
     synthetic = noise.bernoulli(seed, "synthetic", synthetic_ratio, key)
     counts = jittered_counts(seed, key)
-    perturbed = {**counts, **jittered_rates(seed, key), **resampled_categories(domains, seed, key)}
+    joined = isinstance(domains, records.DomainIndex)
+    cats = {} if joined else resampled_categories(domains, seed, key)
+    perturbed = {**counts, **jittered_rates(seed, key), **cats}
     perturbed["count"] = redrawn_count(seed, key, counts["count"])
     marked = df.withColumn("synthetic", synthetic)
     new = {c: F.when(F.col("synthetic"), e).otherwise(F.col(c)) for c, e in perturbed.items()}
-    return _replace(marked, new)
+    out = _replace(marked, new)
+    if joined:
+        out = _resample_by_join(out, domains, seed, key, 0.2, gate=F.col("synthetic"))
+    return out
 
 
 class EmptyClassError(ValueError):

@@ -55,13 +55,39 @@ def category_domains(df: DataFrame) -> DataFrame:
 MAX_DOMAIN_VALUES = 100_000
 
 
-def collect_domains(df: DataFrame) -> dict[str, list[str]]:
-    """Category domains as Python lists, with their size checked before collecting."""
+class DomainIndex:
+    """Category domains too large to become literals: each column's sorted values with a 1-based index.
+
+    Resampling then picks a value by an equi-join on (column, index) instead
+    of reading it from a literal array.
+    """
+
+    def __init__(self, df: DataFrame):
+        vals = category_values(df).distinct()
+        # The first six UTF-8 bytes, as a number, rise with the string order,
+        # so they can cut a large domain into chunks numbered in parallel.
+        head = F.substring(F.encode(F.col("value"), "UTF-8"), 1, 6)
+        lead = F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+        self.index = scan.positions(vals, ["column_name"], [F.col("value")], lead,
+                                    name="_idx").select("column_name", "value", "_idx")
+        self.sizes = {r["column_name"]: int(r["n"]) for r in
+                      vals.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def values_of(self, column: str) -> DataFrame:
+        return self.index.where(F.col("column_name") == column).select("_idx", "value")
+
+
+def collect_domains(df: DataFrame, max_values: int = MAX_DOMAIN_VALUES):
+    """Category domains as Python lists when they are small enough to be literals.
+
+    Their size is checked before anything is collected; larger domains come
+    back as a ``DomainIndex`` for join-based resampling.
+    """
     d = category_domains(df).cache()
     try:
         total = d.agg(F.sum("n_values")).first()[0] or 0
-        if total > MAX_DOMAIN_VALUES:
-            raise ValueError(f"category domains hold {total} values; more than {MAX_DOMAIN_VALUES}")
+        if total > max_values:
+            return DomainIndex(df)
         rows = d.select("column_name", "domain").collect()
     finally:
         d.unpersist()

@@ -114,3 +114,17 @@ def test_balanced_sample_empty_class(spark):
         f"`{f.name}` {f.dataType.simpleString()}" for f in spec.record_struct().fields))
     with pytest.raises(augment.EmptyClassError):
         augment.balanced_sample(df, 10, 42)
+
+
+def test_large_domains_resample_by_join_with_same_laws(spark, conn):
+    index = records.collect_domains(conn, max_values=0)
+    assert isinstance(index, records.DomainIndex)
+    literal = records.collect_domains(conn)
+    src = conn.select("record_id", *spec.CATEGORICAL)
+    by_join = augment.resample_categories(src, index, 42)
+    by_literal = augment.resample_categories(src, literal, 42)
+    assert by_join.exceptAll(by_literal).count() == 0 and by_join.count() == src.count()
+    rows = conn.select("record_id", *spec.RECORD_COLUMNS)
+    a = augment.augment_records(rows, index, 0.5, 42)
+    b = augment.augment_records(rows, literal, 0.5, 42)
+    assert a.exceptAll(b.select(*a.columns)).count() == 0

@@ -59,7 +59,7 @@ def start_dedupe(spark: SparkSession, topic: Topic, out: str, checkpoint: str, s
     s = read_topic_stream(spark, topic, checkpoint, starting_offsets, max_files_per_trigger)
     k = s.select("partition", "offset", traffic.payload_key("value").alias("_payload"))
     g = k.groupBy("partition", "_payload").agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("copies"))
-    table = UpdatesTable(out)
+    table = UpdatesTable(out, ["partition", "_payload"], DEDUPE_SCHEMA, compact_every=50)
     w = g.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.write_batch)
     return runner.start(w, trigger)
 

@@ -18,6 +18,9 @@ from connwatch.streaming.runner import UpdatesTable
 
 log = logging.getLogger(__name__)
 
+# Micro-batches between snapshots of update-mode outputs.
+COMPACT_EVERY = 50
+
 STATUS_EVENT_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("arrival", T.TimestampType()), T.StructField("device_id", T.StringType()),
@@ -92,7 +95,7 @@ def start_minute_counts(spark: SparkSession, topic: Topic, out: str, checkpoint:
     keeps one small row per minute of event time seen.
     """
     ev = parse.parse_status_messages(_stream(spark, topic, checkpoint, starting_offsets, max_files_per_trigger))
-    table = UpdatesTable(out)
+    table = UpdatesTable(out, ["window_start"], MINUTE_SCHEMA, compact_every=COMPACT_EVERY)
     w = (minute_counts(ev).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(table.write_batch))
     return runner.start(w, trigger)
@@ -123,7 +126,7 @@ def start_status_board(spark: SparkSession, topic: Topic, out: str, checkpoint:
                        max_files_per_trigger: int | None = None):
     """Per-device last-arriving event, kept in checkpointed state; changed rows emitted per batch."""
     ev = parse.parse_status_messages(_stream(spark, topic, checkpoint, starting_offsets, max_files_per_trigger))
-    table = UpdatesTable(out)
+    table = UpdatesTable(out, ["device_id"], BOARD_STATE_SCHEMA, compact_every=COMPACT_EVERY)
     w = (board_state(ev).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(table.write_batch))
     return runner.start(w, trigger)

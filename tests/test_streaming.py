@@ -153,3 +153,15 @@ def test_device_state_merge_is_idempotent(spark, small, scratch):
         "device_id", "last.timestamp", "last.status", "last.original_label",
         F.col("last.arrival").alias("last_arrival"), F.col("events").alias("updates"))
     assert got.exceptAll(last.select(*got.columns)).count() == 0 and got.count() == last.count()
+
+
+def test_updates_table_snapshots_keep_latest(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = runner.UpdatesTable(f"{scratch}/u", ["k"], schema, compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    assert table._snapshot_ids(spark) == [2, 4]
+    got = sorted(map(tuple, table.latest(spark, schema, ["k"]).collect()))
+    assert got == [("a", 5), ("b", 4), ("c", 3)]

@@ -8,7 +8,6 @@ gives the same table as one run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from connwatch import session, spec
 from connwatch.functions import timefmt

@@ -8,7 +8,6 @@ model below is a small hand-weighted rule set, as a user might plug in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from connwatch.operators import features, parse, scoring
 from connwatch.sources.tables import Tables

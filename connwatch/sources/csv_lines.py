@@ -14,8 +14,6 @@ fails ``coerce_numeric`` and refuses its whole file in ``load_connection_csv``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -52,7 +52,7 @@ def audit_line(batch_id: int) -> F.Column:
 
 def process_batch(batch: DataFrame, batch_id: int, scaler: scoring.Scaler, model: scoring.LinearModel,
                   outputs: DetectionOutputs) -> None:
-    parsed = parse.with_parsed_event(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse.with_parsed_event(batch).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scored = detection.scored_parsed(parsed, scaler, model, keep=())
         events = scoring.to_status_events(scored)

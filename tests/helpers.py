@@ -13,7 +13,7 @@ BASE = datetime(2026, 3, 2, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def record(**overrides) -> dict:
-    """A plausible normal connection record; fields can be overridden."""
+    """A made-up normal connection record for tests; fields can be overridden."""
     r = {}
     for name, kind in spec.FEATURE_KINDS:
         r[name] = 0 if kind == "int" else (0.5 if kind == "rate" else None)

@@ -9,6 +9,7 @@ from connwatch.sources import csv_lines
 
 
 def _line(**overrides):
+    # Made-up CSV lines for these tests; overrides inject deliberately bad fields.
     vals = {c: "0" for c in spec.FEATURES}
     vals.update(protocol_type="tcp", service="http", flag="SF", serror_rate="0.50", label="normal", level="20")
     vals.update(overrides)

@@ -13,6 +13,7 @@ def _by_offset(df):
 
 
 def test_parse_flags_and_nulls(spark):
+    # Made-up messages for this test; most are deliberately corrupted.
     good = log_event()
     dec = log_event()
     dec["features"]["duration"] = 12.0  # a decimal in an integer feature
@@ -38,6 +39,7 @@ def test_parse_flags_and_nulls(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up messages for this test, each broken in one way on purpose.
     text = json.dumps(log_event())
     nan = text.replace('"rerror_rate": 0.5', '"rerror_rate": NaN')
     no_service = log_event()
@@ -56,6 +58,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
+    # Made-up bytes with an invalid UTF-8 sequence.
     msgs = topic_rows(spark, [b"ab\xffcd"])
     r = parse.read_log_messages_text(msgs).collect()[0]
     assert r["value_text"] == "ab�cd"

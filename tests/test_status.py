@@ -13,6 +13,7 @@ def _events(spark, evs):
 
 
 def test_last_arrival_wins_even_with_older_event_time(spark):
+    # Made-up status events for this test.
     evs = [status_event("d2", "2026-03-02T10:00:00+00:00", "NORMAL", "normal"),
            status_event("d1", "2026-03-02T10:05:00+00:00", "ATTACK", "smurf"),
            status_event("d1", "2026-03-02T09:00:00Z", "NORMAL", None),

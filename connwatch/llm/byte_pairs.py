@@ -30,7 +30,7 @@ SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: A run of spaces with the run of other characters after it; no piece reaches from one such chunk into the next.
 CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 NONE, PAD, WIDEST = np.int32(2**31 - 1), np.int32(2**31 - 1), 128
-TEXT_SLICE = 1_000_000
+TEXT_SLICE = 500_000
 
 
 class PairTable:
@@ -107,7 +107,7 @@ class BytePairCodec:
         low = 0
         for width in (1, 2, 4, 8, 16, 32, 64, WIDEST):
             inside = np.nonzero((sizes > low) & (sizes <= width))[0]
-            for part in np.array_split(inside, len(inside) * width // 2_000_000 + 1):
+            for part in np.array_split(inside, len(inside) * width // 500_000 + 1):
                 columns = np.arange(width)
                 at = starts[part, None] + columns
                 matrix = np.where(columns < sizes[part, None], flat[np.minimum(at, len(flat) - 1)], PAD)

@@ -37,7 +37,7 @@ class WordRows:
     limit    the cache is emptied when it holds more words than this; results do not depend on it.
     """
 
-    def __init__(self, compute: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.compute, self.limit = compute, limit
         self.clear()
 

@@ -27,6 +27,26 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+def holds_more_than_an_object(text: Column) -> Column:
+    """Whether text goes on after its first JSON object; the parser alone reads one and stops.
+
+    Only text in which something follows a closing brace is parsed again, as the inside of an array.
+    """
+    doubtful = text.rlike(r"\}\s*[^\s,}\]]") | text.rlike(r"[^}\s]\s*\z") | text.rlike(r"\}\s*,\s*\{")
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS_LENIENT)
+    return F.coalesce(F.when(doubtful, F.coalesce(F.size(alone) != 1, F.lit(True))), F.lit(False))
+
+
+def without_mistyped_text(text: Column) -> Column:
+    """The text of a log message with null for every text field that holds something other than a string.
+
+    The parser would turn such a number, list or object into text.
+    """
+    names = "|".join(["timestamp", "device_id", *spec.CATEGORICAL, spec.LABEL])
+    other = r"-?[0-9][^,}\s]*|true|false|\{[^{}]*\}|\[[^\[\]]*\]"
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)(?:{other})', "$1null")
+
+
 def parse_log_event(text: Column) -> Column:
     """A log message text parsed against the fixed nested schema."""
     return F.from_json(text, spec.log_event_schema(with_corrupt=True), JSON_OPTIONS)

@@ -86,7 +86,7 @@ def jitter_rates(df: DataFrame, seed: int = 42, key: str = "record_id") -> DataF
 
 def _resample_by_join(df: DataFrame, domains: records.DomainIndex, seed: int, key: str, p: float,
                       gate: Column | None = None) -> DataFrame:
-    """Resample categoricals from a large domain: draw a position, equi-join it to the value there."""
+    """Resample categoricals: draw a position, equi-join it to the value there."""
     out = df
     for c in spec.CATEGORICAL:
         k = domains.sizes.get(c, 0)
@@ -96,10 +96,12 @@ def _resample_by_join(df: DataFrame, domains: records.DomainIndex, seed: int, ke
         if gate is not None:
             swap = swap & gate
         pos = (F.floor(noise.uniform(seed, f"pick:{c}", key) * k) + 1).cast("bigint")
-        out = out.withColumn(f"_pick_{c}", F.when(swap, pos))
+        # Rows that keep their value get negative keys, which match nothing and spread over all tasks.
+        spread = -F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)) - 1
+        out = out.withColumn(f"_pick_{c}", F.when(swap, pos).otherwise(spread))
         values = domains.values_of(c).withColumnRenamed("_idx", f"_pick_{c}").withColumnRenamed("value", f"_new_{c}")
         out = out.join(values, f"_pick_{c}", "left")
-        out = out.withColumn(c, F.when(F.col(f"_pick_{c}").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)))
+        out = out.withColumn(c, F.when(F.col(f"_pick_{c}") > 0, F.col(f"_new_{c}")).otherwise(F.col(c)))
         out = out.drop(f"_pick_{c}", f"_new_{c}")
     return out.select(*df.columns)
 
@@ -179,7 +181,7 @@ def augmented_balanced_table(df: DataFrame, n: int | None = None, synthetic_rati
     """
     if n is None:
         n = 2 * df.count()
-    domains = domains if domains is not None else records.collect_domains(df)
+    domains = domains if domains is not None else records.DomainIndex(df)
     draws = balanced_sample(df, n, seed)
     rows = draws.join(df.select("record_id", *spec.RECORD_COLUMNS), "record_id")
     rows = rows.select("draw_id", "record_id", *spec.RECORD_COLUMNS)

@@ -35,19 +35,24 @@ def with_parsed_event(messages: DataFrame) -> DataFrame:
     raw = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         codec.utf8_text("value").alias("value_text"),
-    ).select("*", F.when(F.spark_partition_id() >= 0, codec.parse_log_event(F.col("value_text")))
-             .alias("_raw_event"))
+    ).select("*", codec.without_mistyped_text(F.col("value_text")).alias("_strict_text"))
+    raw = raw.select("*", F.when(F.spark_partition_id() >= 0, codec.parse_log_event(F.col("_strict_text")))
+                     .alias("_raw_event"))
     corrupt = F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").isNotNull()
     as_object = F.from_json(F.col("value_text"), "map<string,string>", codec.JSON_OPTIONS_LENIENT)
     unreadable = F.when(F.spark_partition_id() >= 0,
-                        F.when(corrupt, as_object.isNull()).otherwise(F.lit(False)))
+                        F.when(corrupt, as_object.isNull())
+                        .otherwise(F.col("value_text").isNotNull() & (F.col("value_text") != "") & F.col("_raw_event").isNull())
+                        | codec.holds_more_than_an_object(F.col("value_text")))
     flagged = raw.select("*", unreadable.alias(UNREADABLE))
     # The same guard on the final event keeps every later filter above it,
     # where the flattened fields are plain field accesses.
     event = F.when(F.spark_partition_id() < 0, F.lit(None)).when(F.col(UNREADABLE), F.struct(
         F.lit(None).cast("string").alias("timestamp"), F.lit(None).cast("string").alias("device_id"),
         F.lit(None).cast(spec.record_struct()).alias("features"),
-        F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").alias(spec.CORRUPT_COLUMN))).otherwise(F.col("_raw_event"))
+        F.col("value_text").alias(spec.CORRUPT_COLUMN))).when(F.col("_strict_text") != F.col("value_text"), F.struct(
+            *[F.col(f"_raw_event.{c}").alias(c) for c in ("timestamp", "device_id", "features")],
+            F.col("value_text").alias(spec.CORRUPT_COLUMN))).otherwise(F.col("_raw_event"))
     return flagged.select("partition", "offset", "arrival", "value", "value_text", event.alias(PARSED),
                           UNREADABLE)
 
@@ -87,7 +92,9 @@ def parse_status_messages(messages: DataFrame, keep_unreadable: bool = False) ->
     """
     p = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"),
-        codec.parse_status_event(codec.utf8_text("value")).alias("_status"),
+        # Guarded like the log parser, so each message is parsed once.
+        F.when((F.spark_partition_id() >= 0) & ~codec.holds_more_than_an_object(codec.utf8_text("value")),
+               codec.parse_status_event(codec.utf8_text("value"))).alias("_status"),
     )
     readable = F.col("_status").isNotNull() & F.col(f"_status.{spec.CORRUPT_COLUMN}").isNull()
     out = p.select("partition", "offset", "arrival",

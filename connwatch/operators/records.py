@@ -50,16 +50,10 @@ def category_domains(df: DataFrame) -> DataFrame:
                 .withColumn("n_values", F.size("domain").cast("int")))
 
 
-# Domains are gathered to the driver to become literals of the resampling
-# expression; a categorical domain larger than this is not a category.
-MAX_DOMAIN_VALUES = 100_000
-
-
 class DomainIndex:
-    """Category domains too large to become literals: each column's sorted values with a 1-based index.
+    """Category domains of any size: each column's sorted values with a 1-based index.
 
-    Resampling then picks a value by an equi-join on (column, index) instead
-    of reading it from a literal array.
+    Resampling picks a value by an equi-join on (column, index).
     """
 
     def __init__(self, df: DataFrame):
@@ -68,8 +62,9 @@ class DomainIndex:
         # so they can cut a large domain into chunks numbered in parallel.
         head = F.substring(F.encode(F.col("value"), "UTF-8"), 1, 6)
         lead = F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
-        self.index = scan.positions(vals, ["column_name"], [F.col("value")], lead,
-                                    name="_idx").select("column_name", "value", "_idx")
+        vals = scan.materialize(vals)
+        self.index = scan.materialize(scan.positions(vals, ["column_name"], [F.col("value")], lead,
+                                                     name="_idx").select("column_name", "value", "_idx"))
         self.sizes = {r["column_name"]: int(r["n"]) for r in
                       vals.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
@@ -77,23 +72,6 @@ class DomainIndex:
         return self.index.where(F.col("column_name") == column).select("_idx", "value")
 
 
-def collect_domains(df: DataFrame, max_values: int = MAX_DOMAIN_VALUES):
-    """Category domains as Python lists when they are small enough to be literals.
-
-    Their size is checked before anything is collected; larger domains come
-    back as a ``DomainIndex`` for join-based resampling.
-    """
-    d = category_domains(df).cache()
-    try:
-        total = d.agg(F.sum("n_values")).first()[0] or 0
-        if total > max_values:
-            return DomainIndex(df)
-        rows = d.select("column_name", "domain").collect()
-    finally:
-        d.unpersist()
-    return {r["column_name"]: list(r["domain"]) for r in rows}
-
-
 def category_frequencies(df: DataFrame) -> DataFrame:
     """Count of each categorical value (null is a value) by class, with its share of the class."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))

@@ -18,10 +18,6 @@ from pyspark.sql import types as T
 from connwatch import spec
 from connwatch.operators.features import inputs_valid, require_columns
 
-# Fitted artifacts are read to the driver; they are bounded by the feature
-# layout, and anything larger is not a scaler or a linear model of it.
-MAX_ARTIFACT_ROWS = 100_000
-
 
 class ModelOutputError(ValueError):
     """The model yields no attack prediction."""
@@ -44,9 +40,7 @@ class Scaler:
 
 def load_scaler(stats: DataFrame) -> Scaler:
     """Read fitted statistics (layout of a saved scaler: column_name, mean, scale)."""
-    rows = stats.select("column_name", "mean", "scale").limit(MAX_ARTIFACT_ROWS + 1).collect()
-    if len(rows) > MAX_ARTIFACT_ROWS:
-        raise ValueError("scaler statistics table is too large to be a fitted scaler")
+    rows = stats.select("column_name", "mean", "scale").collect()
     mean = {r["column_name"]: r["mean"] for r in rows}
     scale = {r["column_name"]: r["scale"] for r in rows}
     missing = [c for c in spec.NUMERIC if c not in mean]
@@ -75,10 +69,8 @@ class LinearModel:
         for c, w in self.binary.items():
             parts.append(F.lit(float(w)) * F.col(c).cast("double"))
         for c, values in self.category.items():
-            expr = F.lit(0.0)
-            for v, w in values.items():
-                expr = F.when(F.col(c) == F.lit(v), F.lit(float(w))).otherwise(expr)
-            parts.append(expr)
+            weights = F.create_map(*[F.lit(x) for v, w in values.items() for x in (v, float(w))])
+            parts.append(F.coalesce(F.try_element_at(weights, F.col(c)), F.lit(0.0)))
         total = parts[0]
         for p in parts[1:]:
             total = total + p
@@ -87,9 +79,7 @@ class LinearModel:
 
 def load_linear_model(terms: DataFrame) -> LinearModel:
     """Read model terms (term, feature, category_value, weight)."""
-    rows = terms.select("term", "feature", "category_value", "weight").limit(MAX_ARTIFACT_ROWS + 1).collect()
-    if len(rows) > MAX_ARTIFACT_ROWS:
-        raise ValueError("model terms table is too large to be a linear model")
+    rows = terms.select("term", "feature", "category_value", "weight").collect()
     intercepts = [r["weight"] for r in rows if r["term"] == "intercept"]
     if len(intercepts) != 1:
         raise ModelOutputError("the model yields no attack prediction: it needs exactly one intercept term")

@@ -59,7 +59,7 @@ def generate_log_events(df: DataFrame, n: int = 100_000, n_devices: int = 10, sy
                         domains: dict[str, list[str]] | None = None) -> DataFrame:
     """draw_id, record_id, device_id, synthetic and the JSON value of each generated event."""
     event_time = event_time or datetime.now(timezone.utc)
-    domains = domains if domains is not None else records.collect_domains(df)
+    domains = domains if domains is not None else records.DomainIndex(df)
     draws = augment.balanced_sample(df, n, seed)
     rows = draws.join(df.select("record_id", *spec.RECORD_COLUMNS), "record_id")
     rows = rows.select("draw_id", "record_id", "class", *spec.RECORD_COLUMNS)

@@ -94,7 +94,7 @@ def jitter_rates_table(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 
 def resample_categories_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     df = Tables(spark, tables_dir).conn_records()
-    domains = records.collect_domains(df)
+    domains = records.DomainIndex(df)
     return augment.resample_categories(df.select("record_id", *spec.CATEGORICAL), domains, seed)
 
 
@@ -106,7 +106,7 @@ def enforce_label_rules_table(spark: SparkSession, tables_dir: str, seed: int =
 def augment_records_table(spark: SparkSession, tables_dir: str, synthetic_ratio: float = 0.5,
                           seed: int = 42) -> DataFrame:
     df = Tables(spark, tables_dir).conn_records()
-    domains = records.collect_domains(df)
+    domains = records.DomainIndex(df)
     out = augment.augment_records(df.select("record_id", *spec.RECORD_COLUMNS), domains, synthetic_ratio, seed)
     return out.select("record_id", "synthetic", *spec.RECORD_COLUMNS)
 

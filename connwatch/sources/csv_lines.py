@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from connwatch import spec
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: A fraction that is not zero; seen in the text, as a decimal type would round a small one away.
+FRACTION_PATTERN = r"^[+-]?[0-9]*\.0*[1-9][0-9]*$"
 CSV_FIELDS = spec.RECORD_COLUMNS + ["level"]
 
 
@@ -32,9 +34,12 @@ _CSV_SCHEMA = ", ".join(f"`{c}` string" for c in CSV_FIELDS)
 
 def read_connections_csv(lines: DataFrame) -> DataFrame:
     """file_name, line_no and the 41 features and label as text, one row per non-empty line."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("file_name", "line_no", text.alias("_text")).where(F.col("_text") != "")
-    parsed = base.select("file_name", "line_no", F.from_csv(F.col("_text"), _CSV_SCHEMA, CSV_OPTIONS).alias("_r"))
+    # spark_partition_id() is nondeterministic: the optimizer keeps later filters above this projection instead of
+    # copying the line's parse into them once per field.
+    record = F.when(F.spark_partition_id() >= 0, F.from_csv(F.col("_text"), _CSV_SCHEMA, CSV_OPTIONS))
+    parsed = base.select("file_name", "line_no", record.alias("_r"))
     return parsed.select("file_name", "line_no", *[F.col(f"_r.{c}").alias(c) for c in spec.RECORD_COLUMNS])
 
 
@@ -43,8 +48,8 @@ def _blank(field: Column) -> Column:
 
 
 def _whole_number(field: Column) -> Column:
-    d = field.try_cast("decimal(38,10)")
-    return d.isNotNull() & (d == F.floor(d)) & F.floor(d).try_cast("bigint").isNotNull()
+    d = field.try_cast("decimal(38,18)")
+    return ~field.rlike(FRACTION_PATTERN) & d.isNotNull() & (d == F.floor(d)) & F.floor(d).try_cast("bigint").isNotNull()
 
 
 def field_ok(field: Column, is_integer: Column) -> Column:
@@ -71,13 +76,13 @@ def typed_with_check(rows: DataFrame) -> DataFrame:
     """
     parsed = rows.select(
         "*",
-        *[F.col(c).try_cast("decimal(38,10)").alias(f"_d_{c}") for c in spec.INTEGER_FEATURES],
+        *[F.col(c).try_cast("decimal(38,18)").alias(f"_d_{c}") for c in spec.INTEGER_FEATURES],
         *[F.col(c).rlike(NUMBER_PATTERN).alias(f"_n_{c}") for c in spec.NUMBER_FEATURES],
     )
     values = {}
     for c in spec.INTEGER_FEATURES:
         d = F.col(f"_d_{c}")
-        values[c] = F.when(d == F.floor(d), F.floor(d).try_cast("bigint"))
+        values[c] = F.when((d == F.floor(d)) & ~F.col(c).rlike(FRACTION_PATTERN), F.floor(d).try_cast("bigint"))
     for c in spec.RATE_FEATURES:
         values[c] = F.col(c).try_cast("double")
     typed = parsed.select(

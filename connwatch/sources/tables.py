@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from connwatch import spec
+from connwatch import session, spec
 from connwatch.operators import scoring
 from connwatch.sources.topics import Topic
 
@@ -30,13 +30,20 @@ class Tables:
     def csv_lines(self) -> DataFrame:
         return self.table("conn_csv_lines")
 
+    def _topic(self, name: str, table: str) -> Topic:
+        """A topic dump stored as one file, or as a folder of part files."""
+        path = f"{self.root.rstrip('/')}/{table}.parquet"
+        if session.is_folder(self.spark, path):
+            return Topic(name, path=path)
+        return Topic(name, path=self.root, files=f"{table}.parquet")
+
     @property
     def log_topic(self) -> Topic:
-        return Topic(spec.LOG_TOPIC, path=self.root, files="log_messages.parquet")
+        return self._topic(spec.LOG_TOPIC, "log_messages")
 
     @property
     def status_topic(self) -> Topic:
-        return Topic(spec.STATUS_TOPIC, path=self.root, files="status_messages.parquet")
+        return self._topic(spec.STATUS_TOPIC, "status_messages")
 
     def log_messages(self) -> DataFrame:
         return self.table("log_messages")

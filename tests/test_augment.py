@@ -59,11 +59,11 @@ def test_jitter_rates_laws(spark, conn):
 
 
 def test_resample_categories_rate_and_domain(spark, conn):
-    domains = records.collect_domains(conn)
+    domains = records.DomainIndex(conn)
     out = augment.resample_categories(conn.select("record_id", *spec.CATEGORICAL), domains, 42).alias("o")
     j = out.join(conn.alias("s"), "record_id")
     for c in spec.CATEGORICAL:
-        k = len(domains[c])
+        k = domains.sizes[c]
         assert j.where(~F.col(f"o.{c}").isin(domains[c]) & ~F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}"))).count() == 0
         nn = j.where(F.col(f"s.{c}").isNotNull())
         r = nn.count()
@@ -80,14 +80,14 @@ def test_enforce_label_rules(spark):
 
 def test_augment_ratio_zero_is_identity(spark, conn):
     rows = conn.select("record_id", *spec.RECORD_COLUMNS)
-    out = augment.augment_records(rows, records.collect_domains(conn), 0.0, 42)
+    out = augment.augment_records(rows, records.DomainIndex(conn), 0.0, 42)
     assert out.where("synthetic").count() == 0
     assert out.drop("synthetic").exceptAll(rows).count() == 0
 
 
 def test_augment_share_and_labels(spark, conn):
     rows = conn.select("record_id", *spec.RECORD_COLUMNS)
-    out = augment.augment_records(rows, records.collect_domains(conn), 0.5, 42)
+    out = augment.augment_records(rows, records.DomainIndex(conn), 0.5, 42)
     n = out.count()
     share = out.where("synthetic").count() / n
     assert abs(share - 0.5) <= 4 / math.sqrt(n)
@@ -117,9 +117,9 @@ def test_balanced_sample_empty_class(spark):
 
 
 def test_large_domains_resample_by_join_with_same_laws(spark, conn):
-    index = records.collect_domains(conn, max_values=0)
+    index = records.DomainIndex(conn)
     assert isinstance(index, records.DomainIndex)
-    literal = records.collect_domains(conn)
+    literal = {r["column_name"]: list(r["domain"]) for r in records.category_domains(conn).collect()}
     src = conn.select("record_id", *spec.CATEGORICAL)
     by_join = augment.resample_categories(src, index, 42)
     by_literal = augment.resample_categories(src, literal, 42)

@@ -60,11 +60,12 @@ def test_jitter_rates_laws(spark, conn):
 
 def test_resample_categories_rate_and_domain(spark, conn):
     domains = records.DomainIndex(conn)
+    values = {r["column_name"]: list(r["domain"]) for r in records.category_domains(conn).collect()}
     out = augment.resample_categories(conn.select("record_id", *spec.CATEGORICAL), domains, 42).alias("o")
     j = out.join(conn.alias("s"), "record_id")
     for c in spec.CATEGORICAL:
-        k = domains.sizes[c]
-        assert j.where(~F.col(f"o.{c}").isin(domains[c]) & ~F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}"))).count() == 0
+        k = len(values[c])
+        assert j.where(~F.col(f"o.{c}").isin(values[c]) & ~F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}"))).count() == 0
         nn = j.where(F.col(f"s.{c}").isNotNull())
         r = nn.count()
         changed = nn.where(F.col(f"o.{c}") != F.col(f"s.{c}")).count() / r

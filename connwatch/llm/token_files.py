@@ -25,7 +25,7 @@ from connwatch.llm import ragged
 from connwatch.llm.entropy_code import Block, FrequencyTable
 from connwatch.llm.stored import map_batches
 
-BLOCK_IDS, TEXT_SLICE, WORDS_PER_CALL = 1 << 19, 1_000_000, 256
+BLOCK_IDS, TEXT_SLICE, WORDS_PER_CALL, KNOWN_WORDS = 1 << 19, 1_000_000, 256, 1_500_000
 BLOCKS = """part int, block int, first_id bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>,
             lanes int, words binary, states binary, positions array<bigint>, checksum bigint"""
 
@@ -41,7 +41,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self.words = ragged.WordRows(self.encode_words)
+        self.words = ragged.WordRows(self.encode_words, KNOWN_WORDS)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [w.decode() for w in words]

@@ -117,14 +117,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
      .coalesce(1).write.mode("overwrite").parquet(files.frequencies))
     table = spark.sparkContext.broadcast(_frequencies(spark, files))
 
-    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = np.uint16 if len(table.value.ids) and table.value.ids[-1] < 1 << 16 else np.uint32
-        for doc_ids, ids, lengths in tokenized(batches):
-            data = ragged.binaries(ids.astype(small).view(np.uint8), lengths * np.dtype(small).itemsize)
-            yield pa.RecordBatch.from_arrays([doc_ids, data], ["doc_id", "ids"])
-
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = np.uint16 if len(table.value.ids) and table.value.ids[-1] < 1 << 16 else np.uint32
         part, block, first, doc_ids, rows, held = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def coded() -> pa.RecordBatch:
@@ -135,9 +128,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], f.type) for v, f in zip(values, _block_schema())], schema=_block_schema())
 
-        for batch in batches:
-            for doc_id, data in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                row = np.append(np.frombuffer(data.as_buffer(), small), small(end_id))
+        for some_ids, ids, lengths in tokenized(batches):
+            for doc_id, own in zip(some_ids.to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
+                row = np.append(own, np.int32(end_id))
                 doc_ids.append(doc_id), rows.append(row)
                 held += len(row)
                 if held >= BLOCK_IDS:
@@ -146,8 +139,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
         if rows:
             yield coded()
 
-    ordered = (map_batches(texts, ids_of, "doc_id bigint, ids binary").repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id"))
+    # The texts are ordered, not their ids: finding the ranges runs what comes before it once more.
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     map_batches(ordered, blocks, BLOCKS).write.mode("overwrite").option("compression", "none").parquet(files.blocks)
     return files
 

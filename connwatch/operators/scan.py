@@ -60,7 +60,12 @@ def _bucket(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
 
 
 def with_chunk(df: DataFrame, value: Column, chunks: int | None = None) -> DataFrame:
-    """Add the chunk number of each row's leading order value."""
+    """Add the chunk number of each row's leading order value.
+
+    Rows that have chunk numbers keep them, so several scans in the same order can share one set of bounds.
+    """
+    if CHUNK in df.columns:
+        return df
     chunks = chunks or default_chunks(df)
     bounds = chunk_bounds(df, value, chunks)
     v = value.cast("double")
@@ -106,7 +111,10 @@ def positions(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
 
 def with_previous(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
                   columns: list[str], chunks: int | None = None) -> DataFrame:
-    """Add ``prev_<c>`` (the values of the previous row of the key) and ``has_prev``."""
+    """Add ``prev_<c>`` (the values of the previous row of the key) and ``has_prev``.
+
+    Chunk numbers that the rows already have stay on them for the next scan.
+    """
     c = with_chunk(df, lead, chunks)
     w_in = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     payload = F.struct(*[F.col(x) for x in columns])
@@ -121,4 +129,5 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], lead: Col
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))
     has_prev = F.when(F.col("_first"), F.coalesce(F.col("_carry_exists"), F.lit(False))).otherwise(F.lit(True))
     out = joined.select("*", *[prev[x].alias(f"prev_{x}") for x in columns], has_prev.alias("has_prev"))
-    return out.drop(CHUNK, "_lag", "_first", "_carry", "_carry_exists")
+    out = out.drop("_lag", "_first", "_carry", "_carry_exists")
+    return out if CHUNK in df.columns else out.drop(CHUNK)

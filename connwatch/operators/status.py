@@ -44,7 +44,7 @@ def number_by_first_arrival(states: DataFrame, name: str = "first_seen") -> Data
 
 def latest_device_status(events: DataFrame) -> DataFrame:
     """One row per device: its last-arriving event, devices numbered in first-seen order."""
-    states = number_by_first_arrival(last_arrivals(events))
+    states = number_by_first_arrival(scan.materialize(last_arrivals(events)))
     return states.select("device_id", "last.timestamp", "last.status", "last.original_label", "first_seen")
 
 
@@ -99,18 +99,40 @@ def attack_episodes(events: DataFrame, gap_seconds: float = 300.0, chunks: int |
          .where(F.col("event_time").isNotNull())
          .withColumn("_t", F.unix_micros("event_time"))
          .select("device_id", "event_time", "_t", "arrival", "partition", "offset", "status"))
-    e = scan.materialize(e)
+    e = scan.with_chunk(scan.materialize(e), F.col("_t"), chunks)
     order = [F.col("event_time"), F.col("arrival"), F.col("partition"), F.col("offset")]
-    p = scan.with_previous(e, ["device_id"], order, F.col("_t"), ["status", "_t"], chunks=chunks)
+    p = scan.with_previous(e, ["device_id"], order, F.col("_t"), ["status", "_t"])
     is_attack = F.col("status").eqNullSafe(F.lit(spec.STATUS_ATTACK))
     continues = (F.col("has_prev") & F.col("prev_status").eqNullSafe(F.lit(spec.STATUS_ATTACK))
                  & ((F.col("_t") - F.col("prev__t")) <= F.lit(int(gap_seconds * 1_000_000))))
     marked = p.withColumn("_start", F.when(is_attack & ~continues, F.struct(*order)))
-    marked = marked.withColumn("_attack", is_attack)
-    s = scan.running(marked, ["device_id"], order, F.col("_t"), {"_episode": ("max", F.col("_start"))},
-                     chunks=chunks)
+    marked = scan.materialize(marked.withColumn("_attack", is_attack))
+    s = scan.running(marked, ["device_id"], order, F.col("_t"), {"_episode": ("max", F.col("_start"))})
     a = s.where("_attack")
     return a.groupBy("device_id", "_episode").agg(
         F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
         F.count(F.lit(1)).alias("events"),
     ).drop("_episode")
+
+
+def device_state_history(events: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Every change of a device's status in arrival order, with the time the new status held.
+
+    A device's first event is a change, and so is each event whose status differs from that of the event before it
+    (null equals only null).  ``until`` is null for the status that still holds.
+    """
+    e = scan.materialize(events.where(F.col("device_id").isNotNull()))
+    order = [F.col("arrival"), F.col("partition"), F.col("offset")]
+    lead = F.unix_micros("arrival")
+    p = scan.with_previous(scan.with_chunk(e, lead, chunks), ["device_id"], order, lead, ["status"])
+    change = ~F.col("has_prev") | ~F.col("status").eqNullSafe(F.col("prev_status"))
+    numbered = scan.running(scan.materialize(p.withColumn("_change", change.cast("bigint"))), ["device_id"], order,
+                            lead, {"change_no": ("sum", F.col("_change"))})
+    held = scan.materialize(numbered.groupBy("device_id", "change_no").agg(
+        F.min_by(_event_struct(), arrival_order()).alias("first"), F.count(F.lit(1)).alias("events")))
+    following = held.select("device_id", (F.col("change_no") - 1).alias("change_no"),
+                            F.col("first.arrival").alias("until"))
+    seconds = (F.unix_micros("until") - F.unix_micros("first.arrival")) / F.lit(1_000_000.0)
+    return held.join(following, ["device_id", "change_no"], "left").select(
+        "device_id", "change_no", "first.status", "first.timestamp", "first.original_label",
+        F.col("first.arrival").alias("since"), "until", seconds.alias("held_seconds"), "events")

@@ -121,9 +121,11 @@ def unseen_category_values(messages: DataFrame, records: DataFrame) -> DataFrame
     """Categorical values in the log topic that the labelled table never has, with reach."""
     domains = category_values(records).distinct()
     logs = category_values(parse.flatten_log_events(messages), extra=("device_id",))
-    unseen = logs.join(domains, on=["column_name", "value"], how="left_anti")
-    return unseen.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("messages"),
-                                                      F.countDistinct("device_id").alias("devices"))
+    # Counting per device first leaves few rows of a common value for the join.
+    per_device = logs.groupBy("column_name", "value", "device_id").agg(F.count(F.lit(1)).alias("n"))
+    unseen = per_device.join(domains, on=["column_name", "value"], how="left_anti")
+    return unseen.groupBy("column_name", "value").agg(F.sum("n").alias("messages"),
+                                                      F.count("device_id").alias("devices"))
 
 
 REASON_ORDER = ["empty", "unreadable", "no_device", "no_features", "bad_input"]

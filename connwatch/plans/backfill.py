@@ -7,7 +7,6 @@ gives the same table as one run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from connwatch import session, spec
@@ -20,34 +19,25 @@ BACKFILL_COLUMNS = ["partition", "offset", "timestamp", "device_id", *spec.RECOR
 
 
 def backfill_rows(messages: DataFrame, scaler: scoring.Scaler, model: scoring.LinearModel) -> DataFrame:
-    return _rows_from_parsed(parse.with_parsed_event(messages), scaler, model)
-
-
-def _rows_from_parsed(parsed: DataFrame, scaler, model) -> DataFrame:
-    s = detection.scored_parsed(parsed, scaler, model, keep=())
+    s = detection.scored_parsed(parse.with_parsed_event(messages), scaler, model, keep=())
     s = s.withColumn("event_date", timefmt.utc_date(timefmt.event_time("timestamp")))
     return s.select(*BACKFILL_COLUMNS)
 
 
 def backfill_detection_job(messages: DataFrame, scaler, model, out_path: str, rejects_path: str) -> DataFrame:
-    """Write scored rows by event date and rejects by arrival date; each message is parsed once.
+    """Write scored rows by event date and rejects by arrival date.
 
-    The parsed messages feed both writes, so they are persisted (memory, then
-    disk) for the two passes; a lost block is recomputed from the source.
+    The archive is read once for each output: a parsed copy of it would not
+    fit on the executors' disks.
     """
-    parsed = parse.with_parsed_event(messages).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = _rows_from_parsed(parsed, scaler, model)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
-             .parquet(out_path))
-        rejects = traffic.quarantine_parsed(parsed, extra=("arrival",)).withColumn(
-            "arrival_date", timefmt.utc_date("arrival"))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date")
-                .parquet(rejects_path))
-        schema = rows.schema
-    finally:
-        parsed.unpersist()
-    return messages.sparkSession.read.schema(schema).parquet(out_path).select(*BACKFILL_COLUMNS)
+    rows = backfill_rows(messages, scaler, model)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
+         .parquet(out_path))
+    rejects = traffic.quarantine_parsed(parse.with_parsed_event(messages), extra=("arrival",)).withColumn(
+        "arrival_date", timefmt.utc_date("arrival"))
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date")
+            .parquet(rejects_path))
+    return messages.sparkSession.read.schema(rows.schema).parquet(out_path).select(*BACKFILL_COLUMNS)
 
 
 def backfill_detection_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """A persistent device-state table, merged batch by batch, idempotent per batch id.
 
-The table is kept as one Parquet snapshot per applied batch,
-``<path>/batch_id=<N>``.  Applying batch N reads the latest snapshot before
-N, merges the batch's last-arriving event per device into it (a full outer
-join on device_id over one row per device) and writes snapshot N; Spark's
-commit marker makes the snapshot visible only once complete.  A batch whose
-snapshot exists is skipped, so replaying it after a crash changes nothing.
+Applying batch N writes ``<path>/batch_id=<N>``: one row for each device the
+batch touches, with its last-arriving event and its number of events.  Readers
+merge these rows per device; the order of batches does not matter.  Now and
+then the merged table is written as a snapshot, so readers need only that and
+the batches after it.  Spark's commit marker makes a folder count only once
+complete, and a batch whose folder counts is skipped, so replaying it after a
+crash changes nothing.
 """
 
 from __future__ import annotations
@@ -29,59 +30,61 @@ STATE_SCHEMA = T.StructType([
 
 OUTPUT_COLUMNS = ["device_id", "timestamp", "status", "original_label", "last_arrival", "updates"]
 
+# Batches between snapshots of the merged table.
+SNAPSHOT_EVERY = 50
+
+
+def merged(rows: DataFrame) -> DataFrame:
+    """One row per device: its last-arriving event and the sum of ``updates``."""
+    event = [c for c in STATE_SCHEMA.names if c not in ("device_id", "updates")]
+    last = F.max_by(F.struct(*event), F.struct("last_arrival", "_partition", "_offset")).alias("last")
+    return (rows.groupBy("device_id").agg(last, F.sum("updates").alias("updates"))
+            .select("device_id", "last.*", "updates"))
+
 
 class DeviceStateTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshot_path = f"{self.path}_snapshots"
+        self.snapshot_every = snapshot_every
 
-    def applied_batches(self) -> list[int]:
-        out = []
-        for name in session.list_children(self.spark, self.path):
-            if name.startswith("batch_id=") and session.path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    def _complete(self, folder: str, name: str, after: int = -1) -> list[int]:
+        """Numbers above ``after`` of the complete ``<name>=<number>`` folders, in order."""
+        found = [int(n.split("=", 1)[1]) for n in session.list_children(self.spark, folder) if n.startswith(f"{name}=")]
+        return sorted(i for i in found
+                      if i > after and session.path_exists(self.spark, f"{folder}/{name}={i}/_SUCCESS"))
 
-    def _snapshot(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/batch_id={batch_id}")
+    def _last_snapshot(self) -> int:
+        return max(self._complete(self.snapshot_path, "upto"), default=-1)
 
     def state(self) -> DataFrame:
-        """The table after the last applied batch (empty before the first)."""
-        done = self.applied_batches()
-        if not done:
+        """The table after all applied batches (empty before the first)."""
+        upto = self._last_snapshot()
+        paths = [f"{self.path}/batch_id={i}" for i in self._complete(self.path, "batch_id", after=upto)]
+        if upto >= 0:
+            paths.append(f"{self.snapshot_path}/upto={upto}")
+        if not paths:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self._snapshot(done[-1])
+        return merged(self.spark.read.schema(STATE_SCHEMA).parquet(*paths))
 
     def current(self) -> DataFrame:
         return self.state().select(*OUTPUT_COLUMNS)
 
     def apply(self, events: DataFrame, batch_id: int) -> bool:
         """Merge one batch of decoded status events; False when the batch was applied already."""
-        done = self.applied_batches()
-        if batch_id in done:
+        folder = f"{self.path}/batch_id={int(batch_id)}"
+        if session.path_exists(self.spark, f"{folder}/_SUCCESS"):
             return False
-        earlier = [b for b in done if b < batch_id]
-        prev = self._snapshot(earlier[-1]) if earlier else self.spark.createDataFrame([], STATE_SCHEMA)
-        e = events.where(F.col("device_id").isNotNull())
-        order = F.struct("arrival", "partition", "offset")
-        last = F.struct("timestamp", "status", "original_label", "arrival", "partition", "offset")
-        b = e.groupBy("device_id").agg(F.max_by(last, order).alias("b"), F.count(F.lit(1)).alias("n"))
-        j = prev.alias("p").join(b.alias("n"), "device_id", "full_outer")
-        newer = F.col("n.b").isNotNull() & (F.col("p.last_arrival").isNull() | (
-            F.struct(F.col("n.b.arrival"), F.col("n.b.partition"), F.col("n.b.offset"))
-            > F.struct(F.col("p.last_arrival"), F.col("p._partition"), F.col("p._offset"))))
-
-        def pick(new, old):
-            return F.when(newer, F.col(new)).otherwise(F.col(old))
-        merged = j.select(
-            "device_id", pick("n.b.timestamp", "p.timestamp").alias("timestamp"),
-            pick("n.b.status", "p.status").alias("status"),
-            pick("n.b.original_label", "p.original_label").alias("original_label"),
-            pick("n.b.arrival", "p.last_arrival").alias("last_arrival"),
-            pick("n.b.partition", "p._partition").alias("_partition"),
-            pick("n.b.offset", "p._offset").alias("_offset"),
-            (F.coalesce(F.col("p.updates"), F.lit(0)) + F.coalesce(F.col("n.n"), F.lit(0))).alias("updates"))
-        merged.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        if batch_id <= self._last_snapshot():
+            raise ValueError(f"batch {batch_id} is older than the newest snapshot and was never applied")
+        rows = events.where(F.col("device_id").isNotNull()).select(
+            "device_id", "timestamp", "status", "original_label", F.col("arrival").alias("last_arrival"),
+            F.col("partition").alias("_partition"), F.col("offset").alias("_offset"),
+            F.lit(1).cast("bigint").alias("updates"))
+        merged(rows).write.mode("overwrite").parquet(folder)
+        if batch_id and batch_id % self.snapshot_every == 0:
+            self.state().write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={int(batch_id)}")
         return True
 
 

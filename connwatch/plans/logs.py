@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from connwatch import session
 from connwatch.operators import features, parse, traffic
 from connwatch.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def parse_log_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message parsed against the fixed schema, corrupt ones flagged."""
@@ -19,15 +24,31 @@ def flatten_log_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_model_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 41 model inputs of every scorable message, in model order."""
-    flat = parse.flatten_log_events(Tables(spark, tables_dir).log_messages())
-    accepted, _ = features.select_model_features(flat)
+    """The 41 model inputs of every scorable message, in model order; the others go to a reject table."""
+    return select_model_features_job(Tables(spark, tables_dir).log_messages(),
+                                     f"{session.run_folder(spark, 'select_model_features')}/rejects")
+
+
+def select_model_features_job(messages: DataFrame, rejects_path: str) -> DataFrame:
+    """Write messages with a missing input to ``rejects_path``, with its name, and return the others' inputs."""
+    accepted, rejected = features.select_model_features(parse.flatten_log_events(messages))
+    rejected.write.mode("overwrite").parquet(rejects_path)
+    log.info("messages with a missing model input: %s", rejects_path)
     return accepted
 
 
 def quarantine_log_messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be scored, each with one reason."""
-    return traffic.quarantine(Tables(spark, tables_dir).log_messages())
+    """Messages that cannot be scored, each with one reason, from the table they are written to."""
+    return quarantine_job(Tables(spark, tables_dir).log_messages(),
+                          f"{session.run_folder(spark, 'quarantine_log_messages')}/rejects")
+
+
+def quarantine_job(messages: DataFrame, rejects_path: str) -> DataFrame:
+    """Write every message that cannot be scored to ``rejects_path`` and return that table."""
+    rejects = traffic.quarantine(messages)
+    rejects.write.mode("overwrite").parquet(rejects_path)
+    log.info("messages that cannot be scored: %s", rejects_path)
+    return messages.sparkSession.read.schema(rejects.schema).parquet(rejects_path)
 
 
 def hourly_device_traffic_table(spark: SparkSession, tables_dir: str) -> DataFrame:

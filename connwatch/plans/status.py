@@ -32,7 +32,13 @@ def latest_device_status_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 def device_status_view_table(spark: SparkSession, tables_dir: str, zone: str = "America/New_York") -> DataFrame:
     """The latest device states with display fields, times shown in ``zone``."""
-    return status.device_status_view(status.latest_device_status(status_events(spark, tables_dir)), zone)
+    states = status.last_arrivals(status_events(spark, tables_dir)).select("device_id", "last.*")
+    return status.device_status_view(states, zone)
+
+
+def device_state_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of each device's published status and how long it held, for incident timelines."""
+    return status.device_state_history(status_events(spark, tables_dir))
 
 
 def latest_status_by_event_time_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,6 +100,25 @@ SELECT device_id, min(event_time) AS start_time, max(event_time) AS end_time, co
 FROM k WHERE status = 'ATTACK' GROUP BY device_id, episode
 """
 
+DEVICE_STATE_HISTORY_SQL = f"""WITH {STATUS_EVENTS_CTE},
+o AS (
+  SELECT *, row_number() OVER w AS pos, lag(status) OVER w AS prev_status
+  FROM st WHERE device_id IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id ORDER BY arrival, "partition", "offset")
+), c AS (
+  SELECT *, sum(CASE WHEN pos = 1 OR status IS DISTINCT FROM prev_status THEN 1 ELSE 0 END)
+              OVER (PARTITION BY device_id ORDER BY pos) AS change_no
+  FROM o
+), h AS (
+  SELECT device_id, change_no, arg_min({{'st': status, 'ts': "timestamp", 'lb': original_label}}, pos) AS f,
+         min(arrival) AS since, count(*) AS events
+  FROM c GROUP BY device_id, change_no
+), u AS (SELECT *, lead(since) OVER (PARTITION BY device_id ORDER BY change_no) AS until FROM h)
+SELECT device_id, CAST(change_no AS BIGINT) AS change_no, f.st AS status, f.ts AS "timestamp", f.lb AS original_label,
+       since, until, (epoch_us(until) - epoch_us(since)) / 1000000.0 AS held_seconds, events
+FROM u
+"""
+
 STATUS_CONFUSION_COUNTS_SQL = f"""WITH {STATUS_EVENTS_CTE}
 SELECT CASE WHEN original_label IS NULL OR original_label = 'N/A' THEN 'unlabelled'
             WHEN original_label = 'normal' THEN 'normal' ELSE 'attack' END AS truth,

@@ -71,32 +71,39 @@ def undecodable_per_batch(query) -> list[tuple[int, int]]:
     return out
 
 
-def minute_counts(events: DataFrame) -> DataFrame:
-    """ATTACK and NORMAL events and distinct devices per one-minute window of event time."""
+def device_minutes(events: DataFrame) -> DataFrame:
+    """ATTACK and NORMAL events per one-minute window of event time and device."""
     e = events.withColumn("event_time", timefmt.event_time("timestamp")).where(F.col("event_time").isNotNull())
-    g = e.groupBy(F.window("event_time", "1 minute").alias("w")).agg(
+    g = e.groupBy(F.window("event_time", "1 minute").alias("w"), "device_id").agg(
         F.count_if(F.col("status") == spec.STATUS_ATTACK).alias("attacks"),
-        F.count_if(F.col("status") == spec.STATUS_NORMAL).alias("normals"),
-        F.size(F.collect_set("device_id")).cast("bigint").alias("devices"))
-    return g.select(F.col("w.start").alias("window_start"), "attacks", "normals", "devices")
+        F.count_if(F.col("status") == spec.STATUS_NORMAL).alias("normals"))
+    return g.select(F.col("w.start").alias("window_start"), "device_id", "attacks", "normals")
 
 
-MINUTE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                              T.StructField("attacks", T.LongType()), T.StructField("normals", T.LongType()),
-                              T.StructField("devices", T.LongType())])
+def minute_counts(per_device: DataFrame) -> DataFrame:
+    """ATTACK and NORMAL events and distinct devices per minute, from ``device_minutes``."""
+    return per_device.groupBy("window_start").agg(F.sum("attacks").alias("attacks"), F.sum("normals").alias("normals"),
+                                                  F.count("device_id").alias("devices"))
+
+
+DEVICE_MINUTE_KEYS = ["window_start", "device_id"]
+DEVICE_MINUTE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                                     T.StructField("device_id", T.StringType()),
+                                     T.StructField("attacks", T.LongType()), T.StructField("normals", T.LongType())])
 
 
 def start_minute_counts(spark: SparkSession, topic: Topic, out: str, checkpoint: str,
                         starting_offsets: str = "latest", trigger: dict | None = None,
                         max_files_per_trigger: int | None = None):
-    """Per-minute verdict counts, updated after each micro-batch; state is checkpointed.
+    """Verdict counts per minute and device, updated after each micro-batch; state is checkpointed.
 
     No watermark: every event counts however late it arrives, so the state
-    keeps one small row per minute of event time seen.
+    keeps one small row per device and minute of event time seen.  Readers add
+    the devices up with ``minute_counts``.
     """
     ev = parse.parse_status_messages(_stream(spark, topic, checkpoint, starting_offsets, max_files_per_trigger))
-    table = UpdatesTable(out, ["window_start"], MINUTE_SCHEMA, compact_every=COMPACT_EVERY)
-    w = (minute_counts(ev).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    table = UpdatesTable(out, DEVICE_MINUTE_KEYS, DEVICE_MINUTE_SCHEMA, compact_every=COMPACT_EVERY)
+    w = (device_minutes(ev).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(table.write_batch))
     return runner.start(w, trigger)
 
@@ -158,7 +165,7 @@ def archive_status_events_table(spark: SparkSession, tables_dir: str) -> DataFra
 
 def attack_counts_per_minute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, _ = _run(spark, tables_dir, "attack_counts_per_minute", start_minute_counts)
-    return UpdatesTable(f"{folder}/out").latest(spark, MINUTE_SCHEMA, ["window_start"])
+    return minute_counts(UpdatesTable(f"{folder}/out").latest(spark, DEVICE_MINUTE_SCHEMA, DEVICE_MINUTE_KEYS))
 
 
 def device_status_board_table(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:

@@ -19,7 +19,8 @@ CASES = [
                       "dedupe_log_messages", "approx_top_services", "unseen_category_values",
                       "rejects_by_reason_per_hour"]),
     (status, status_sql, ["latest_device_status", "device_status_view", "latest_status_by_event_time",
-                          "status_flips", "attack_episodes", "status_confusion_counts", "read_status_events"]),
+                          "status_flips", "attack_episodes", "device_state_history", "status_confusion_counts",
+                          "read_status_events"]),
     (records, records_sql, ["split_by_class", "class_counts", "category_domains", "category_frequencies",
                             "label_value_audit", "feature_profile", "running_class_counts", "standardize_features",
                             "predict_attack", "fixed_model_metrics", "fit_scaler"]),

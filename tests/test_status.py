@@ -47,3 +47,13 @@ def test_flips_and_episodes(spark):
     eps = sorted((r["start_time"].minute, r["end_time"].minute, r["events"])
                  for r in status.attack_episodes(_events(spark, evs), 300.0, chunks=3).collect())
     assert eps == [(0, 3, 2), (5, 6, 2), (20, 20, 1)]
+
+
+def test_history_lists_changes_and_how_long_they_held(spark):
+    # Made-up status events, one minute apart; a null status is a status of its own.
+    seq = ["NORMAL", "NORMAL", "ATTACK", None, None, "NORMAL"]
+    evs = [status_event("d", f"t{i}", s, "x") for i, s in enumerate(seq)]
+    rows = sorted((r["change_no"], r["status"], r["timestamp"], r["since"].minute, r["held_seconds"], r["events"])
+                  for r in status.device_state_history(_events(spark, evs), chunks=3).collect())
+    assert rows == [(1, "NORMAL", "t0", 0, 120.0, 2), (2, "ATTACK", "t2", 2, 60.0, 1), (3, None, "t3", 3, 120.0, 2),
+                    (4, "NORMAL", "t5", 5, None, 1)]

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from connwatch import spec
+from connwatch.functions import timefmt
 from connwatch.operators import parse, status, traffic
 from connwatch.plans import detection, device_state
 from connwatch.sources.tables import Tables
@@ -85,8 +86,13 @@ def test_status_board_and_minute_counts_equal_batch(spark, small, scratch):
     got = runner.UpdatesTable(board).latest(spark, sstat.BOARD_STATE_SCHEMA, ["device_id"])
     want = sstat.board_state(events)
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and want.count() == got.count()
-    got_m = runner.UpdatesTable(minutes).latest(spark, sstat.MINUTE_SCHEMA, ["window_start"])
-    want_m = sstat.minute_counts(events)
+    got_m = sstat.minute_counts(runner.UpdatesTable(minutes).latest(spark, sstat.DEVICE_MINUTE_SCHEMA,
+                                                                    sstat.DEVICE_MINUTE_KEYS))
+    want_m = (events.withColumn("window_start", F.date_trunc("minute", timefmt.event_time("timestamp")))
+              .where("window_start is not null").groupBy("window_start")
+              .agg(F.count_if(F.col("status") == "ATTACK").alias("attacks"),
+                   F.count_if(F.col("status") == "NORMAL").alias("normals"),
+                   F.countDistinct("device_id").alias("devices")))
     assert got_m.exceptAll(want_m.select(*got_m.columns)).count() == 0 and want_m.count() == got_m.count()
 
 
@@ -143,8 +149,10 @@ def test_device_state_merge_is_idempotent(spark, small, scratch):
     ordered = events.withColumn("_q", F.percent_rank().over(Window.orderBy("arrival", "partition", "offset")))
     batches = [ordered.where((F.col("_q") >= lo) & (F.col("_q") < hi)).drop("_q") for lo, hi in
                [(0, 0.3), (0.3, 0.7), (0.7, 1.01)]]
-    table = device_state.DeviceStateTable(spark, f"{scratch}/state")
+    table = device_state.DeviceStateTable(spark, f"{scratch}/state", snapshot_every=1)
     assert table.apply(batches[0], 0) and table.apply(batches[1], 1)
+    touched = spark.read.parquet(f"{scratch}/state/batch_id=1").select("device_id")
+    assert touched.exceptAll(batches[1].select("device_id").distinct()).count() == 0  # writes only what it changed
     assert not table.apply(batches[1], 1)
     assert table.apply(batches[2], 2)
     assert not table.apply(batches[0], 0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from connwatch.llm import ragged
 from connwatch.llm.entropy_code import Block, FrequencyTable
-from connwatch.llm.stored import map_batches
+from connwatch.llm.stored import map_batches, store
 
 BLOCK_IDS, TEXT_SLICE, WORDS_PER_CALL, KNOWN_WORDS = 1 << 19, 1_000_000, 256, 1_500_000
 BLOCKS = """part int, block int, first_id bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>,
@@ -71,6 +71,13 @@ def _encoder(tokenizer_file: bytes) -> WordEncoder:
     return _encoders[key]
 
 
+def _id_type(tokenizer_file: bytes, end_id: int) -> np.dtype:
+    """The smallest unsigned type that holds every id."""
+    from tokenizers import Tokenizer
+    greatest = max(end_id, *Tokenizer.from_buffer(tokenizer_file).get_vocab().values())
+    return np.dtype(np.uint16 if greatest < 1 << 16 else np.uint32)
+
+
 @dataclass(frozen=True)
 class TokenFiles:
     """Where a corpus's token files lie."""
@@ -89,31 +96,36 @@ class TokenFiles:
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> TokenFiles:
     """Encode every document, append ``end_id`` to each, and write the files to ``path``.
 
-    The texts are tokenized twice, first for the frequencies, so that no table of plain ids has to be kept.
+    The texts are tokenized once.  Their plain ids are stored in between, two bytes each if the vocabulary allows it.
     """
     files, spark = TokenFiles(path), docs.sparkSession
     with open(tokenizer_path, "rb") as f:
-        tokenizer = spark.sparkContext.broadcast(f.read())
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+        content = f.read()
+    tokenizer, kind = spark.sparkContext.broadcast(content), _id_type(content, end_id)
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            rows = batch.column("text").to_pylist()
-            for start, end in ragged.slices(rows, TEXT_SLICE):
-                yield batch.column("doc_id")[start:end], *encoder.encode(rows[start:end])
+            texts = batch.column("text").to_pylist()
+            for start, end in ragged.slices(texts, TEXT_SLICE):
+                ids, lengths = encoder.encode(texts[start:end])
+                ended = np.insert(ids, np.cumsum(lengths), end_id).astype(kind)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[start:end],
+                     ragged.binaries(ended.view(np.uint8), kind.itemsize * (lengths + 1))], ["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(end_id + 1, np.int64)
-        for doc_ids, ids, _ in tokenized(batches):
-            more = np.bincount(ids, minlength=len(counts))
+        counts = np.zeros(1, np.int64)
+        for batch in batches:
+            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(counts))
             more[:len(counts)] += counts
             counts = more
-            counts[end_id] += len(doc_ids)
         used = np.nonzero(counts)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    (map_batches(texts, count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    encoded = store(map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), encode,
+                                "doc_id bigint, ids binary"), "document-ids")
+    (map_batches(encoded.select("ids"), count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
      .coalesce(1).write.mode("overwrite").parquet(files.frequencies))
     table = spark.sparkContext.broadcast(_frequencies(spark, files))
 
@@ -128,9 +140,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], f.type) for v, f in zip(values, _block_schema())], schema=_block_schema())
 
-        for some_ids, ids, lengths in tokenized(batches):
-            for doc_id, own in zip(some_ids.to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
-                row = np.append(own, np.int32(end_id))
+        for batch in batches:
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+                row = np.frombuffer(ids.as_buffer(), kind)
                 doc_ids.append(doc_id), rows.append(row)
                 held += len(row)
                 if held >= BLOCK_IDS:
@@ -139,8 +151,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
         if rows:
             yield coded()
 
-    # The texts are ordered, not their ids: finding the ranges runs what comes before it once more.
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     map_batches(ordered, blocks, BLOCKS).write.mode("overwrite").option("compression", "none").parquet(files.blocks)
     return files
 

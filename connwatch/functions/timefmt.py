@@ -44,6 +44,11 @@ def hour_floor(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
 
 
+def minute_floor(ts: Column | str) -> Column:
+    """The instant truncated to its minute."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 60) * 60)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -1,6 +1,7 @@
 """The stored inputs of the jobs: a folder holding one Parquet table per name.
 
-``log_messages`` and ``status_messages`` are topic dumps in the Kafka layout;
+``log_messages``, ``status_messages`` and ``live_status_messages`` (what a running
+service published for the log messages) are topic dumps in the Kafka layout;
 ``conn_records`` is the labelled connection table; ``conn_csv_lines`` holds
 landed CSV lines; ``scaler_stats`` and ``model_terms`` are fitted artifacts.
 """
@@ -51,6 +52,9 @@ class Tables:
     def status_messages(self) -> DataFrame:
         return self.table("status_messages")
 
+    def live_status_messages(self) -> DataFrame:
+        return self.table("live_status_messages")
+
     def scaler(self) -> scoring.Scaler:
         return scoring.load_scaler(self.table("scaler_stats"))
 

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["log_messages", "status_messages", "conn_records", "conn_csv_lines", "scaler_stats", "model_terms"]
+TABLES = ["log_messages", "status_messages", "live_status_messages", "conn_records", "conn_csv_lines",
+          "scaler_stats", "model_terms"]
 
 
 def data_dir(sf: str) -> str:

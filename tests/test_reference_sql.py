@@ -7,8 +7,8 @@ import os
 import pytest
 
 import oracle
-from connwatch.plans import (detection, detection_sql, ingest, ingest_sql, logs, logs_sql, records, records_sql,
-                             status, status_sql)
+from connwatch.plans import (delivery, delivery_sql, detection, detection_sql, ingest, ingest_sql, logs, logs_sql,
+                             records, records_sql, status, status_sql)
 
 CASES = [
     (detection, detection_sql, ["current_device_status", "detection_confusion_matrix",
@@ -24,6 +24,7 @@ CASES = [
     (records, records_sql, ["split_by_class", "class_counts", "category_domains", "category_frequencies",
                             "label_value_audit", "feature_profile", "running_class_counts", "standardize_features",
                             "predict_attack", "fixed_model_metrics", "fit_scaler"]),
+    (delivery, delivery_sql, ["recover_lost_verdicts", "stream_latency_by_minute"]),
     (ingest, ingest_sql, ["read_connections_csv", "csv_parse_errors", "load_connection_csv"]),
 ]
 

@@ -1,14 +1,17 @@
 """Main text of web pages, by wrappers inferred from all pages of a host.
 
-A page is a stream of block tags and texts.  Runs of equal sibling blocks become repeated groups and texts become
-slots.  The streams of one host are aligned one after another: what they share stays, and what only some have becomes
-optional.  The result is a regular expression without alternatives, the host's wrapper.  Its slots are then judged
-once for the host: those inside the article are content; menus, headers, footers, sidebars, notices, adverts, forms
-and reader comments are not.  A host without a marked article keeps the slots that hold running text that differs
-from page to page.
-
-Null and empty pages, and pages without an article, give empty text.  Pages without a host share one wrapper.
-Repeated rows give repeated results.
+A page is a stream of slots (paths of block tags) and texts.  Its article lies in the element marked as such, without
+menus, footers, adverts, forms and reader comments; pages without a mark offer all running text.  Each page is judged by
+its own marks, so a host may mix layouts.
+
+The streams of a host's pages of one layout are then aligned one after another: what they share stays, and what only
+some have becomes optional.  The result, a regular expression without alternatives, is their wrapper.  It is built from
+what at least half of the pages have, so its length depends on the pages' length and not on their number.  Every page is
+matched against its wrapper: texts that match belong to the template and go; what fills the varying slots is the article.
+Where most of an article matches, the pages are copies of each other, and it stays whole.
+
+Null and empty pages, and pages without an article, give empty text.  Pages without a host share wrappers.  Repeated
+rows give repeated results and count as one page.
 """
 
 from __future__ import annotations
@@ -17,8 +20,11 @@ import html as markup
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -46,7 +52,14 @@ BOILERPLATE = set("nav navbar navigation menu sidebar footer header masthead ad
                   "complementary contentinfo".split())
 ARTICLE = (("<article",), ("<main", "@main", "@articlebody"),
            ("@article", "@post", "@entry", "@story", "@content", "@article-body", "@post-content", "@entry-content"))
-PAGES_PER_MERGE_STEP = 64
+UNMARKED = len(ARTICLE)
+#: Elements with these names are reader comments however much they hold.
+COMMENTS = set("comment comments reply replies respond discussion disqus".split())
+#: Words such as has-sidebar and no-sidebar tell of the page, not of the element.
+OF_THE_PAGE = set("has no with without".split())
+#: A text is part of the template from so many pages on: in a marked article, and elsewhere.
+LEAST_PAGES, LEAST_UNMARKED = 5, 3
+MERGE_PARTS = 64
 
 
 def _signature(tag: str, attributes: str) -> str:
@@ -55,34 +68,18 @@ def _signature(tag: str, attributes: str) -> str:
     return " ".join(["<" + tag, *sorted("@" + re.sub(r"\d+", "0", w) for w in words)])
 
 
-def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
-    """(items of the page's stream, its text blocks as (path, text, characters inside links)).
-
-    Items are start and end tags of blocks, ``#`` for a text slot, and ``+`` with a tag for a run of equal blocks that
-    hold text alone.
-    """
-    items, blocks, stack, text, linked, in_link = [], [], [], [], 0, False
+def read_page(html: str | None) -> list[tuple[str, str, int]]:
+    """The page's text blocks: (path, text, characters inside links)."""
+    blocks, stack, text, linked, in_link = [], [], [], 0, False
 
     def flush() -> None:
         nonlocal linked
         joined = " ".join(markup.unescape("".join(text)).split())
         if joined:
-            items.append("#")
             blocks.append(("/".join(s for _, s in stack), joined, linked))
         text.clear()
         linked = 0
 
-    def close() -> None:
-        _, signature = stack.pop()
-        if items[-2:] == [signature, "#"]:
-            items[-2:] = ["+" + signature]
-            if items[-2:-1] == items[-1:]:
-                items.pop()
-        elif items[-1] == signature:
-            items.pop()
-        else:
-            items.append("/" + signature)
-
     for found in TOKEN.finditer(html or ""):
         tag = found[3]
         if not tag:
@@ -106,19 +103,76 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
         names = [t for t, _ in stack]
         if ends:
             if tag in names:
-                while stack[-1][0] != tag:
-                    close()
-                close()
+                while stack.pop()[0] != tag:
+                    pass
             continue
         while stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ())):
-            close()
-        signature = _signature(tag, found[4])
-        stack.append((tag, signature))
-        items.append(signature)
+            stack.pop()
+        stack.append((tag, _signature(tag, found[4])))
     flush()
-    while stack:
-        close()
-    return items, blocks
+    return blocks
+
+
+@lru_cache(maxsize=1 << 14)
+def _boilerplate(element: str) -> int:
+    """2 for an element that never holds the article, 1 for one that may enclose it in spite of its name, else 0."""
+    tag, *words = element.replace("@", "").lstrip("<").split(" ")
+    if tag in ("html", "body"):
+        return 0
+    if tag != "form" and tag in NOT_TEXT or COMMENTS & set(words):
+        return 2
+    parts = [{w, *re.split("[-_]+", w)} for w in words]
+    return int(tag == "form" or any(BOILERPLATE & p and not OF_THE_PAGE & p for p in parts))
+
+
+@lru_cache(maxsize=1 << 14)
+def _elements(path: str) -> tuple[tuple[str, ...], str, frozenset[str], int]:
+    """(elements of a path, their tags alone, their tags and words, the greatest ``_boilerplate`` among them)."""
+    elements = tuple("<" + e.lstrip("<") for e in path.split("/<")) if path else ()
+    return (elements, "/".join(e.split(" ")[0][1:] for e in elements),
+            frozenset(w for e in elements for w in e.split(" ")), max(map(_boilerplate, elements), default=0))
+
+
+def article_blocks(blocks: list[tuple[str, str, int]]) -> tuple[int, list[tuple[str, str]]]:
+    """(the page's layout: which of the ``ARTICLE`` marks it uses, or ``UNMARKED``; its article as (tags, text)).
+
+    An element with a boilerplate name still counts as text if it encloses the main part or most of the page's text.
+    """
+    sizes, linked, held = Counter(), Counter(), Counter()
+    for path, text, in_links in blocks:
+        sizes[path] += len(text)
+        linked[path] += in_links
+    free = [p for p in sizes if _elements(p)[3] < 2]
+    for path in free:
+        elements = _elements(path)[0]
+        for i in range(len(elements)):
+            held[elements[:i + 1]] += sizes[path]
+    most = sum(sizes[p] for p in free) / 2
+
+    def is_text(path: str) -> bool:
+        elements, _, _, worst = _elements(path)
+        return not worst or all(
+            not _boilerplate(e) or held[elements[:i + 1]] > most
+            or any(set(ARTICLE[1]) & set(x.split(" ")) or e.startswith("<form") and x.startswith("<article")
+                   for x in elements[i + 1:]) for i, e in enumerate(elements))
+
+    open_ = [p for p in free if is_text(p)]
+    layout, chosen = UNMARKED, {p for p in open_ if 2 * linked[p] < sizes[p]}
+    for i, marks in enumerate(ARTICLE):
+        inside = {p for p in open_ if not _elements(p)[2].isdisjoint(marks)}
+        if inside:
+            layout, chosen = i, inside
+            break
+    return layout, [(_elements(path)[1], text) for path, text, _ in blocks if path in chosen]
+
+
+def _item(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def stream_of(article: list[tuple[str, str]]) -> list[int]:
+    """Hashes of the article's slots and texts in order; a repeated one counts where it comes first."""
+    return list(dict.fromkeys(_item(x) for tags, text in article for x in (tags, f"{tags} {text}")))
 
 
 def merge(wrapper: list[list], other: list[list]) -> list[list]:
@@ -135,28 +189,43 @@ def merge(wrapper: list[list], other: list[list]) -> list[list]:
     return out
 
 
-def _add(total: dict, more: dict) -> dict:
-    """Sum the slots' measures: pages, characters, characters in links, least and greatest text checksum."""
-    for path, (n, chars, linked, low, high) in more.items():
-        t = total.setdefault(path, [0, 0, 0, low, high])
-        total[path] = [t[0] + n, t[1] + chars, t[2] + linked, min(t[3], low), max(t[4], high)]
-    return total
+def _covers(wrapper: Sequence[int], stream: Sequence[int]) -> bool:
+    rest = iter(wrapper)
+    return all(x in rest for x in stream)
 
 
-def content_paths(slots: dict) -> list[str]:
-    """Paths of the slots that hold the article."""
-    def is_text(path: str) -> bool:
-        words = re.findall(r"[<@][^\s/]+", path)
-        return not any(w[1:] in NOT_TEXT if w[0] == "<" else
-                       w[1:] in BOILERPLATE or BOILERPLATE & set(re.split("[-_]+", w[1:])) for w in words)
+def merge_all(streams: set[tuple[int, ...]]) -> list[list]:
+    """The wrapper of several streams."""
+    out: list[list] = []
+    for stream in sorted(streams, key=lambda s: (-len(s), s)):
+        if not out:
+            out = [[x, False] for x in stream]
+        elif _covers([x for x, _ in out], stream):
+            own = set(stream)
+            out = [[x, optional or x not in own] for x, optional in out]
+        else:
+            out = merge(out, [[x, False] for x in stream])
+    return out
 
-    open_ = [p for p in slots if is_text(p)]
-    for marks in ARTICLE:
-        inside = [p for p in open_ if set(marks) & set(re.findall(r"[<@][^\s/]+", p))]
-        if inside:
-            return sorted(inside)
-    running = [p for p in open_ if 2 * slots[p][2] < slots[p][1] and (slots[p][0] < 3 or slots[p][3] != slots[p][4])]
-    return sorted(running)
+
+def template_items(stream: list[int], wrapper: Sequence[int]) -> set[int]:
+    """Items of a page's stream that match its wrapper."""
+    known = set(wrapper)
+    own = [x for x in stream if x in known]
+    if _covers(wrapper, own):
+        return set(own)
+    matches = SequenceMatcher(None, own, wrapper, autojunk=False).get_matching_blocks()
+    return {x for i, _, n in matches for x in own[i:i + n]}
+
+
+def varying_texts(article: list[tuple[str, str]], wrapper: Sequence[int]) -> list[str]:
+    """The article's texts without those of the template."""
+    texts = [text for _, text in article]
+    if not wrapper:
+        return texts
+    fixed = template_items(stream_of(article), wrapper)
+    kept = [text for tags, text in article if _item(f"{tags} {text}") not in fixed]
+    return kept if 2 * sum(map(len, kept)) >= sum(map(len, texts)) else texts
 
 
 def host_of(url: Column) -> Column:
@@ -164,76 +233,77 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its ``wrapper`` (JSON list of [item, is optional]) and ``content``, the paths of its content slots.
+    """``host``, ``layout`` and ``wrapper``, the items of the wrapper in order.
 
-    Tasks merge their own pages first; a host's partial wrappers are then merged in two steps, so a host with a large
-    share of all pages needs no task of its own size.
+    Items are counted by (host, layout, item), and only those that half of the pages share are aligned.  Tasks merge
+    their own pages first, and partial wrappers are merged in two steps, so no host needs a task of its own size.
     """
-    schema = "host string, part int, wrapper string, slots string"
+    key = ["host", "layout"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [article_blocks(read_page(html.as_py())) for html in batch.column("html")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), pa.array([layout for layout, _ in found], pa.int32()),
+                 pa.array([stream_of(article) for _, article in found], pa.list_(pa.int64()))], [*key, "stream"])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes: dict[str, dict[tuple, None]] = {}
-        slots: dict[str, dict] = {}
+        shapes: dict[tuple, set[tuple]] = {}
         for batch in batches:
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-                items, blocks = read_page(html.as_py())
-                shapes.setdefault(host, {})[tuple(items)] = None
-                own: dict[str, list] = {}
-                for path, text, linked in blocks:
-                    _add(own, {path: [0, len(text), linked, *[zlib.crc32(text.encode())] * 2]})
-                _add(slots.setdefault(host, {}), {p: [1, *v[1:]] for p, v in own.items()})
-                if len(shapes[host]) > 200:
-                    shapes[host] = {tuple(x for x, _ in _merge_all(shapes[host])): None}
-        hosts = list(shapes)
-        wrappers = [json.dumps(_merge_all(shapes[h])) for h in hosts]
-        parts = [zlib.crc32(w.encode() + str(i).encode()) % PAGES_PER_MERGE_STEP for i, w in enumerate(wrappers)]
+            for host, layout, stream in zip(*(batch.column(c).to_pylist() for c in (*key, "stream"))):
+                own = shapes.setdefault((host, layout), set())
+                own.add(tuple(stream))
+                if len(own) > 200:
+                    shapes[host, layout] = {tuple(x for x, _ in merge_all(own))}
+        wrappers = [json.dumps(merge_all(own)) for own in shapes.values()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(parts, pa.int32()), pa.array(wrappers, pa.string()),
-             pa.array([json.dumps(slots[h]) for h in hosts], pa.string())], ["host", "part", "wrapper", "slots"])
-
-    def _merge_all(shapes: dict[tuple, None]) -> list[list]:
-        out = None
-        for shape in sorted(shapes):
-            one = [[x, False] for x in shape]
-            out = one if out is None else merge(out, one)
-        return out or []
+            [pa.array([h for h, _ in shapes], pa.string()), pa.array([n for _, n in shapes], pa.int32()),
+             pa.array([zlib.crc32(w.encode()) % MERGE_PARTS for w in wrappers], pa.int32()),
+             pa.array(wrappers, pa.string())], [*key, "part", "wrapper"])
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper, slots = None, {}
+        wrapper = None
         for text in sorted(set(rows["wrapper"])):
             one = json.loads(text)
             wrapper = one if wrapper is None else merge(wrapper, one)
-        for text in rows["slots"]:
-            _add(slots, json.loads(text))
-        return pd.DataFrame({"host": rows["host"][:1], "part": 0, "wrapper": json.dumps(wrapper),
-                             "slots": json.dumps(slots)})
+        return rows[:1].assign(part=0, wrapper=json.dumps(wrapper))
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
         whole = combine(rows)
-        whole["content"] = [content_paths(json.loads(s)) for s in whole["slots"]]
-        return whole[["host", "wrapper", "content"]]
-
-    found = map_batches(pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string")), partial, schema)
-    steps = found.groupBy("host", "part").applyInPandas(combine, schema)
-    return steps.groupBy("host").applyInPandas(finish, "host string, wrapper string, content array<string>")
+        return whole[key].assign(wrapper=[[x for x, _ in json.loads(w)] for w in whole["wrapper"]])
+
+    read_pages = map_batches(pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string")), read,
+                             "host string, layout int, stream array<bigint>")
+    streams = store(read_pages.where(F.size("stream") > 0).distinct(), "article-streams")
+    least = F.when(F.col("layout") == UNMARKED, LEAST_UNMARKED).otherwise(LEAST_PAGES)
+    totals = streams.groupBy(*key).agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least)
+    counts = (streams.select(*key, F.explode("stream").alias("item")).groupBy(*key, "item")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+    shared = store(counts.join(totals, key).where(2 * F.col("n") >= F.col("pages"))
+                   .groupBy(*key).agg(F.collect_list("item").alias("shared")), "shared-items")
+    known = streams.join(shared, key).select(*key, F.array_intersect("stream", "shared").alias("stream")).distinct()
+    schema = "host string, layout int, part int, wrapper string"
+    steps = map_batches(known, partial, schema).groupBy(*key, "part").applyInPandas(combine, schema)
+    return steps.groupBy(*key).applyInPandas(finish, "host string, layout int, wrapper array<bigint>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` (one line per block of the article) and ``n_chars`` of every page."""
     ship_package(pages.sparkSession)
-    wrappers = store(infer_wrappers(pages), "page-wrappers")
+    wrappers = store(infer_wrappers(pages).groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("layout", "wrapper"))).alias("wrappers")), "page-wrappers")
     own = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"),
                        host_of(F.col("url")).alias("host"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, content in zip(batch.column("html"), batch.column("content").to_pylist()):
-                wanted = set(content or ())
-                texts.append("\n".join(text for path, text, _ in read_page(html.as_py())[1] if path in wanted))
+            for html, known in zip(batch.column("html"), batch.column("wrappers")):
+                layout, article = article_blocks(read_page(html.as_py()))
+                texts.append("\n".join(varying_texts(article, dict(known.as_py() or ()).get(layout, ()))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = own.join(wrappers.select("host", "content"), "host", "left")
+    joined = own.join(wrappers, "host", "left")
     return map_batches(joined, rows, "page_id bigint, url string, text string, n_chars bigint")

@@ -128,6 +128,19 @@ def test_article_text_of_each_host(spark):
     assert page_wrappers.extract_text(frame.limit(0)).count() == 0
 
 
+def texts_of(spark, htmls):
+    rows = [(n, f"http://h.org/{n}", html) for n, html in enumerate(htmls)]
+    found = page_wrappers.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_template_text_inside_articles_goes(spark):
+    page = "<body><article id='{w}'><p>Story {w} is told here.</p><p>Share this story</p><p>By {w}</p></article>"
+    words = ["one", "two", "three", "four", "five", "six"]
+    assert texts_of(spark, [page.format(w=w) for w in words]) == [f"Story {w} is told here.\nBy {w}" for w in words]
+    assert texts_of(spark, [page.format(w="one")] * 6) == ["Story one is told here.\nShare this story\nBy one"] * 6
+
+
 def test_merged_wrappers_make_differences_optional():
     one, two = [[x, False] for x in ("<a", "+<p", "/<a")], [[x, False] for x in ("<a", "<h", "+<p", "/<a")]
     assert page_wrappers.merge(one, two) == [["<a", False], ["<h", True], ["+<p", False], ["/<a", False]]

@@ -141,6 +141,11 @@ def test_template_text_inside_articles_goes(spark):
     assert texts_of(spark, [page.format(w="one")] * 6) == ["Story one is told here.\nShare this story\nBy one"] * 6
 
 
+def test_each_page_is_read_by_its_own_layout(spark):
+    assert texts_of(spark, ["<article><p>A</p></article><p>x</p>", "<main><p>B</p></main>", "<div class=content><p>C</div>",
+                            "<p>D</p>", "<article><nav>Menu</nav></article><main><p>E</p></main>"]) == list("ABCDE")
+
+
 def test_merged_wrappers_make_differences_optional():
     one, two = [[x, False] for x in ("<a", "+<p", "/<a")], [[x, False] for x in ("<a", "<h", "+<p", "/<a")]
     assert page_wrappers.merge(one, two) == [["<a", False], ["<h", True], ["+<p", False], ["/<a", False]]

@@ -146,6 +146,13 @@ def test_each_page_is_read_by_its_own_layout(spark):
                             "<p>D</p>", "<article><nav>Menu</nav></article><main><p>E</p></main>"]) == list("ABCDE")
 
 
+@pytest.mark.parametrize("around", ["<body class='no-sidebar'>{}", "<div class='content has-sidebar'>{}</div>",
+                                    "<form action=/>{}</form>", "<div class='popup-ready'>{}</div>"])
+def test_boilerplate_names_around_the_article(around):
+    html = around.format("<article><p>The whole story.</p></article><div class=sidebar>Ad</div>")
+    assert page_wrappers.article_blocks(page_wrappers.read_page(html))[1][0][1] == "The whole story."
+
+
 def test_merged_wrappers_make_differences_optional():
     one, two = [[x, False] for x in ("<a", "+<p", "/<a")], [[x, False] for x in ("<a", "<h", "+<p", "/<a")]
     assert page_wrappers.merge(one, two) == [["<a", False], ["<h", True], ["+<p", False], ["/<a", False]]

@@ -153,6 +153,15 @@ def test_boilerplate_names_around_the_article(around):
     assert page_wrappers.article_blocks(page_wrappers.read_page(html))[1][0][1] == "The whole story."
 
 
+def test_wrappers_do_not_grow_with_the_pages(spark):
+    def longest(n):
+        rows = [(f"http://h.org/{i}", f"<article><h2 id='{chr(97 + i % 26)}{chr(97 + i // 26)}'>T{i}</h2><p>Text {i}</p><p>Fixed")
+                for i in range(n)]
+        found = page_wrappers.infer_wrappers(spark.createDataFrame(rows, "url string, html string")).collect()
+        return [len(r["wrapper"]) for r in found]
+    assert longest(20) == longest(300) == [3]
+
+
 def test_merged_wrappers_make_differences_optional():
     one, two = [[x, False] for x in ("<a", "+<p", "/<a")], [[x, False] for x in ("<a", "<h", "+<p", "/<a")]
     assert page_wrappers.merge(one, two) == [["<a", False], ["<h", True], ["+<p", False], ["/<a", False]]

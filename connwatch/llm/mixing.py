@@ -1,10 +1,11 @@
 """Mixing sources to target weights, by Sainte-Lague apportionment of equal blocks of words.
 
-Documents are dealt to shards by a hash of their id.  Every shard's share of the mix is a number of equal blocks; the
-blocks go to the sources one by one by highest quotient target / (2 x blocks held + 1), which gives each source an
-integer quota in each shard.  A source's documents lie in seeded order within the shard, and the quota is taken from
-the front of that order, starting again when it is used up.  Everything is DataFrame operations; only per-source and
-per-(shard, source) tables are ever ordered or joined, and documents are ordered within one shard and source.
+The mix is a number of equal blocks; they go to the sources one by one by highest quotient target / (2 x blocks held +
+1), which gives each source an integer quota.  Documents are dealt to shards by a hash of their id, and a source's
+documents form one line: shard after shard, in seeded order within each.  The quota takes the whole line as often as it
+can; what is left is taken from the front of equal stretches of the line, about one for each shard but none shorter than
+a block.  So every source meets its quota to the word however thinly it is spread.  Everything is DataFrame operations;
+only per-source and per-(shard, source) tables are ordered by source, and documents within one shard and source.
 
 A null text has size 0; a null source is a source of its own, last in order.  Rows are told apart by ``doc_id`` and
 size: equal ids share a shard, and ties in the seeded order go to the larger size.  If all texts are empty, nothing is
@@ -84,26 +85,38 @@ def mix_sources(docs: DataFrame, seed: int = 20, docs_per_shard: int = DOCS_PER_
     n_docs = sizes.count()
     shards = max(1, -(-n_docs // docs_per_shard))
     placed = sizes.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
-    cells = placed.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
     sources = with_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(Window.partitionBy(F.lit(0)))
-    sources = sources.withColumn("block", F.greatest(F.lit(1), F.least(F.lit(largest_block),
-                                                                       F.floor(F.coalesce(smallest, F.lit(1.0)) / 100))))
-    share = F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size")).otherwise(0.0)
-    votes = (cells.join(sources, cells["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-             .withColumn("vote", share))
-    per_shard = F.round(F.sum(F.col("vote")).over(Window.partitionBy("shard")) / F.col("block")).cast("bigint")
-    quotas = store(sainte_lague(votes, "shard", per_shard).withColumn(
-        "words", F.least(F.col("quota") * F.col("block"), MOST_REPEATS * F.col("cell_size"))), "mixing-quotas")
-
-    cell = Window.partitionBy("shard", "source")
-    order = cell.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", F.desc("size"))
+    everything = Window.partitionBy(F.lit(0))
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    votes = sources.withColumn("block", F.greatest(F.lit(1), F.least(
+        F.lit(largest_block), F.floor(F.coalesce(smallest, F.lit(1.0)) / 100)))).withColumns(
+            {"vote": F.col("target"), "mix": F.lit(0)})
+    blocks = F.round(F.sum("vote").over(everything) / F.col("block")).cast("bigint")
+    words = F.least(F.col("quota") * F.col("block"), MOST_REPEATS * F.col("source_size"))
+    again = F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0)
+    quotas = (sainte_lague(votes, "mix", blocks).withColumn("words", words).withColumn("again", again)
+              .withColumn("rest", F.col("words") - F.col("again") * F.col("source_size"))
+              .withColumn("stretches", F.greatest(F.lit(1), F.least(F.lit(shards), F.floor(F.col("rest") / F.col("block"))))))
+
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (placed.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
+             .withColumn("cell_start", F.coalesce(F.sum("cell_size").over(earlier), F.lit(0))))
+    cells = store(cells.join(quotas, cells["source"].eqNullSafe(quotas["source"])).drop(quotas["source"]), "mixing-quotas")
+
+    order = Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", F.desc("size"))
     start = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lined = placed.withColumn("start", start)
-    joined = lined.join(quotas, (lined["shard"] == quotas["shard"]) & lined["source"].eqNullSafe(quotas["source"]))
-    again = F.when(F.col("cell_size") > 0, F.floor(F.col("words") / F.col("cell_size"))).otherwise(0)
-    rest = F.col("words") - again * F.col("cell_size")
-    taken = again * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
+    joined = lined.join(cells, (lined["shard"] == cells["shard"]) & lined["source"].eqNullSafe(cells["source"]))
+
+    def taken_before(place: Column) -> Column:
+        """Words of the rest that lie before a place of the source's line."""
+        length, front = F.col("source_size") / F.col("stretches"), F.col("rest") / F.col("stretches")
+        full = F.floor(place / length)
+        return F.round(full * front + F.least(place - full * length, front)).cast("bigint")
+
+    begin = F.col("cell_start") + F.col("start")
+    taken = F.when(F.col("size") > 0, F.col("again") * F.col("size") + taken_before(begin + F.col("size"))
+                   - taken_before(begin)).otherwise(0)
     return joined.select("doc_id", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 

@@ -92,6 +92,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_thinly_spread_sources_meet_their_targets(spark):
+    rows = [(i, "w " * 60, "thin" if i % 21 == 0 else "big") for i in range(6300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.mix_sources(docs, docs_per_shard=2).collect()
+    thin = [r for r in found if r["doc_id"] % 21 == 0]
+    assert thin[0]["target"] == 3 * 300 * 60
+    assert sum(r["taken"] for r in thin) == pytest.approx(thin[0]["target"], rel=0.01)
+    assert min(r["taken"] for r in thin) > 0
+    assert sum(r["taken"] for r in found) == pytest.approx(6300 * 60, rel=0.01)
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     rng = random.Random(9)
     rows = [(g, f"s{i}", float(rng.randint(0, 1000)), rng.randint(0, 60)) for g in range(30) for i in range(6)]

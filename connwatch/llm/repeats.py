@@ -8,7 +8,9 @@ to each other, strings with the same key form a stretch.  Most stretches are set
 has no repeat, and a stretch equal to an earlier one repeats it throughout.  What is left are stretches that agree only
 in part, at the ends of copied passages.  They are cut into groups of eight strings that share a core of 93 bytes.  The
 core becomes a single symbol between its seven neighbours on either side, which turns each 100-byte string into one of
-eight symbols, and a suffix array over these short texts finds the strings that occur before.
+eight symbols, and a suffix array over these short texts finds the strings that occur before.  A core with very many
+groups, such as a common line with other text around it, is not searched in one piece: its strings are dealt out by the
+seven bytes beside the core, and the first of equal ones is found by grouping.
 
 Null and empty texts, and those under 100 bytes, stay as they are, and so do rows without a ``doc_id``, which also do
 not count as earlier text.  Rows that share a ``doc_id`` count as copies of one document.
@@ -35,6 +37,7 @@ BLOCK = 8
 CORE = LENGTH - BLOCK + 1
 EDGE = BLOCK - 1
 SLICE, SYMBOLS = 1 << 20, 60_000
+MOST_BLOCKS = SYMBOLS // (2 * BLOCK)  # of one core in one suffix array
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 STRETCHES = "key bigint, content bigint, doc_id bigint, place bigint, known boolean"
 #: place = start << 20 | key position - start << 10 | number of strings
@@ -240,8 +243,30 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield found()
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """Runs of 100-byte strings that stand earlier in the corpus: ``doc_id``, ``start`` and number of ``strings``."""
+def _file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of blocks, each under its core and, as ``content``, its place in the block and its other seven bytes."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        edges = np.frombuffer(b"".join(batch.column("edges").to_pylist()), np.int16).reshape(-1, 2 * EDGE).astype(np.int64)
+        core, doc_ids, first = (np.asarray(batch.column(c)) for c in ("key", "doc_id", "place"))
+        found = []
+        for i in range(BLOCK):
+            beside = edges[:, i:i + EDGE]
+            whole = (beside >= 0).all(axis=1)
+            content = (beside << 8 * np.arange(EDGE)).sum(axis=1) | i << 8 * EDGE
+            found.append([x[whole] for x in (core, content, doc_ids, first + i)])
+        core, content, doc_ids, starts = map(np.concatenate, zip(*found))
+        keys, known = _first_known(doc_ids, starts, core, content)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(content), pa.array(doc_ids), pa.array(starts),
+                                          pa.array(known)], ["key", "content", "doc_id", "place", "known"])
+
+
+def find_repeats(docs: DataFrame, most_blocks: int = MOST_BLOCKS) -> DataFrame:
+    """Runs of 100-byte strings that stand earlier in the corpus: ``doc_id``, ``start`` and number of ``strings``.
+
+    Cores with more than ``most_blocks`` open blocks are settled by grouping their strings.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
     settled = store(_settle(map_batches(texts, _file_stretches, STRETCHES)).where("repeated or open")
                     .select("doc_id", "place", "repeated"), "repeated-stretches")
@@ -249,13 +274,20 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     whole = settled.where("repeated").select("doc_id", start.alias("start"), strings.alias("strings"))
     places = settled.where("not repeated").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     blocks = map_batches(texts.join(places, "doc_id"), _file_blocks, STRETCHES + ", edges binary")
-    blocks = store(_settle(blocks).where("repeated or open"), "repeated-blocks")
+    crowd = F.count(F.when(F.col("open"), 1)).over(Window.partitionBy("key"))
+    blocks = store(_settle(blocks).withColumn("crowd", crowd).where("repeated or open"), "repeated-blocks")
     # The strings of a repeated block that lie outside its document are cut off when the runs are used.
     alike = blocks.where("repeated").select("doc_id", F.col("place").alias("start"), F.lit(BLOCK).cast("bigint"))
-    ordered = blocks.where("open").repartition("key").sortWithinPartitions("key", "doc_id", "place")
+    few = F.col("crowd") <= most_blocks
+    ordered = blocks.where(F.col("open") & few).repartition("key").sortWithinPartitions("key", "doc_id", "place")
     partly = map_batches(ordered.select("key", "doc_id", "place", "edges"), _search_blocks,
                          "doc_id bigint, start bigint, strings bigint")
-    return whole.union(alike).union(partly)
+    crowded = map_batches(blocks.where(F.col("open") & ~few).select("key", "doc_id", "place", "edges"), _file_strings,
+                          STRETCHES)
+    same = Window.partitionBy("key", "content").orderBy("doc_id", "place")
+    later = (crowded.withColumn("repeated", F.col("known") | (F.row_number().over(same) > 1)).where("repeated")
+             .select("doc_id", F.col("place").alias("start"), F.lit(1).cast("bigint").alias("strings")))
+    return whole.union(alike).union(partly).union(later)
 
 
 def cut(text: bytes, runs: np.ndarray | None) -> tuple[bytes, int]:

@@ -52,6 +52,30 @@ def test_removed_passages_equal_brute_force(spark):
         assert (r["text"] or "") == expected[r["doc_id"]].decode(errors="ignore")
 
 
+def test_common_line_is_not_searched_in_one_piece(spark, monkeypatch):
+    rng = random.Random(5)
+    line = "".join(rng.choices("abcdefgh ", k=96))
+    rows = [(i, "".join(rng.choices("xyz", k=30)) + line + "".join(rng.choices("xyz", k=30))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    searched = []
+    plain = repeats.map_batches
+
+    def watched(df, function, schema):
+        if function is repeats._search_blocks:
+            searched.append(df.groupBy("key").count().agg({"count": "max"}).first()[0] or 0)
+        return plain(df, function, schema)
+
+    monkeypatch.setattr(repeats, "map_batches", watched)
+    runs = {}
+    for r in repeats.find_repeats(docs, most_blocks=50).collect():
+        runs.setdefault(r["doc_id"], []).append((r["start"], r["strings"]))
+    assert searched[0] <= 50
+    expected = brute_force_kept(rows)
+    assert sum(len(text) > len(expected[i]) for i, text in rows) > 100
+    for i, text in rows:
+        assert repeats.cut(text.encode(), np.array(runs[i]) if i in runs else None)[0] == expected[i]
+
+
 def test_repeats_without_rows_or_ids(spark):
     docs = spark.createDataFrame([(None, "q" * 300), (None, "q" * 300)], "doc_id bigint, text string")
     assert [r["text"] for r in repeats.remove_repeats(docs).collect()] == ["q" * 300] * 2

@@ -21,6 +21,7 @@ from functools import cache
 from itertools import combinations, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from connwatch.llm.components import components
 from connwatch.llm.stored import map_batches, store
+from connwatch.session import ship_package
 
 SHINGLE_WORDS, MAX_BITS, SEED = 3, 2, 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
@@ -129,22 +131,51 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, pairs_up_to: int = PAIRS_
     return pairs.select("a", "b").union(stars).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest ``doc_id`` of its group."""
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``component_id`` and ``leads``: the fingerprint is that of the group's first row."""
     prints = store(fingerprints(docs, shingle_words), "fingerprints")
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")),
                      "distinct-fingerprints")
     groups = components(links(distinct, max_bits))  # of fingerprints: node, component
     linked = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
-    firsts = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("component_id"))
+    first_row = F.min(F.when(F.col("first").isNotNull(), F.struct("first", "fingerprint")))
+    firsts = linked.where("component is not null").groupBy("component").agg(
+        F.min("first").alias("component_id"), first_row["fingerprint"].alias("lead"))
     named = store(linked.join(firsts, "component", "left")
-                  .select("fingerprint", F.coalesce("component_id", "first").alias("component_id")), "named-fingerprints")
-    return (prints.join(named, "fingerprint", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+                  .select("fingerprint", F.coalesce("component_id", "first").alias("component_id"),
+                          F.coalesce(F.col("fingerprint") == F.col("lead"), F.lit(True)).alias("leads")),
+                  "named-fingerprints")
+    return prints.join(named, "fingerprint", "left")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest ``doc_id`` of its group."""
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without those whose group holds a smaller ``doc_id``; rows without an id stay."""
-    extra = store(near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id"),
-                  "near-duplicates")
-    return docs.join(extra, docs["doc_id"].cast("bigint") == extra["doc_id"], "left_anti")
+    """One row of ``docs`` for every group, that with the smallest ``doc_id``; rows without an id stay.
+
+    Where rows share an id, their fingerprints tell them apart.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("bigint")
+    def print_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    stays = (F.col("doc_id") == F.col("component_id")) & F.col("leads")
+    judged = store(_grouped(docs, shingle_words, max_bits).where("doc_id is not null")
+                   .select("doc_id", "fingerprint", stays.alias("stays")), "judged-rows")
+    ids = judged.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("stays").alias("any"))
+    special = store(ids.where("n > 1 or not any"), "near-duplicates")
+    single = docs.join(special, docs["doc_id"].cast("bigint") == special["doc_id"], "left_anti")
+    shared = special.where("n > 1 and any").select("doc_id")
+    staying = (judged.where("stays").join(shared, "doc_id", "left_semi").distinct()
+               .select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print")))
+    again = (docs.join(shared, docs["doc_id"].cast("bigint") == shared["doc_id"], "left_semi")
+             .select(F.struct("*").alias("row"), docs["doc_id"].cast("bigint").alias("id"),
+                     print_of(docs["text"].cast("string")).alias("print"))
+             .join(staying, ["id", "print"]).dropDuplicates(["id", "print"]))
+    return single.union(again.select([F.col("row")[c].alias(c) for c in docs.columns]))

@@ -135,3 +135,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {3, 7, 1, None}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(300)) for w in ("red", "blue", "green", "grey"))
+    rows = [(3, one), (5, one), (5, two), (6, three), (6, three), (7, four), (7, "nothing like the other")]
+    kept = simhash.drop_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(tuple(r) for r in kept) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6]])

@@ -1,7 +1,8 @@
 """The corpus operators applied to whole stored tables: functions of (spark, tables_dir).
 
-``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, quality),
-``embeddings.parquet`` (vec_id, embedding) and ``pages.parquet`` (page_id, url, html).  Vocabulary files come from the
+``tables_dir`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, quality, toxic),
+``benchmark.parquet`` (item_id, text), ``embeddings.parquet`` (vec_id, embedding) and ``pages.parquet`` (page_id, url,
+html).  Vocabulary files come from the
 folder that TOKENIZER_DIR names.
 """
 
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from connwatch import session
-from connwatch.llm import (byte_pairs, mixing, page_wrappers, quality_model, quality_rules, repeats, simhash,
-                           token_counts, token_files, vector_search)
+from connwatch.llm import (byte_pairs, exact_copies, filter_audit, mixing, page_wrappers, quality_model, quality_rules,
+                           repeats, simhash, target_sampling, token_counts, token_files, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts and the copy that stays."""
+    return exact_copies.find_copies(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    return target_sampling.draw_like(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order they could run in."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

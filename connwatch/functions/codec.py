@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from connwatch import spec
 
@@ -14,9 +15,6 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
-# Options for checking that text is one complete JSON object.
-JSON_OPTIONS_LENIENT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-
 # Write options: nulls are written as JSON null, never left out.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -27,34 +25,40 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def holds_more_than_an_object(text: Column) -> Column:
-    """Whether text goes on after its first JSON object; the parser alone reads one and stops.
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """Text parsed as the only element of an array: ``documents`` and, where something did not fit, the corrupt column.
 
-    Only text in which something follows a closing brace is parsed again, as the inside of an array.
+    The parser reads one object and stops.  Inside an array it has to go on to the closing bracket, so text that is cut
+    short gives no documents at all, and text with more after its first object gives none or several.
     """
-    doubtful = text.rlike(r"\}\s*[^\s,}\]]") | text.rlike(r"[^}\s]\s*\z") | text.rlike(r"\}\s*,\s*\{")
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS_LENIENT)
-    return F.coalesce(F.when(doubtful, F.coalesce(F.size(alone) != 1, F.lit(True))), F.lit(False))
+    whole = T.StructType([T.StructField("documents", T.ArrayType(schema)),
+                          T.StructField(spec.CORRUPT_COLUMN, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"documents":['), text, F.lit("]}")), whole, JSON_OPTIONS)
 
 
-def without_mistyped_text(text: Column) -> Column:
-    """The text of a log message with null for every text field that holds something other than a string.
+def parse_log_event(text: Column) -> Column:
+    """A log message text parsed once; text fields come as variants, which keep the type that was sent."""
+    return _one_object(text, spec.log_event_schema(text_type=T.VariantType()))
 
-    The parser would turn such a number, list or object into text.
-    """
-    names = "|".join(["timestamp", "device_id", *spec.CATEGORICAL, spec.LABEL])
-    other = r"-?[0-9][^,}\s]*|true|false|\{[^{}]*\}|\[[^\[\]]*\]"
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)(?:{other})', "$1null")
 
+def parse_status_event(text: Column) -> Column:
+    """A status message text parsed once into its four text fields."""
+    return _one_object(text, spec.status_event_schema())
 
-def parse_log_event(text: Column) -> Column:
-    """A log message text parsed against the fixed nested schema."""
-    return F.from_json(text, spec.log_event_schema(with_corrupt=True), JSON_OPTIONS)
 
+def only_document(parsed: Column) -> Column:
+    """The object that a parsed text consists of, or null."""
+    return F.when(F.size(parsed["documents"]) == 1, F.get(parsed["documents"], F.lit(0)))
 
-def parse_status_event(text: Column) -> Column:
-    """A status message text parsed into its four fields."""
-    return F.from_json(text, spec.status_event_schema(with_corrupt=True), JSON_OPTIONS)
+
+def sent_text(field: Column) -> Column:
+    """The value of a variant that holds a string, else null."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
+
+
+def is_mistyped_text(field: Column) -> Column:
+    """Whether a variant holds something other than a string or null."""
+    return F.coalesce(~F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(False))
 
 
 def log_event_json(timestamp: Column, device_id: Column) -> Column:

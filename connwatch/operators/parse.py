@@ -11,7 +11,9 @@ case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connwatch import spec
@@ -24,9 +26,8 @@ UNREADABLE = "_unreadable"
 def with_parsed_event(messages: DataFrame) -> DataFrame:
     """Messages plus ``value_text``, the parsed event struct and an ``_unreadable`` flag.
 
-    The value is parsed exactly once.  A message the parser flags as corrupt is
-    checked again, and only then, for being a complete JSON object: text cut
-    short keeps none of the fields read before the cut.
+    The value is parsed exactly once: text that is not one whole JSON object, and text fields that hold something other
+    than a string, are told from the result of the same parse.
     """
     # The parse is guarded by spark_partition_id(), which is nondeterministic:
     # the optimizer then cannot push later filters below this projection,
@@ -35,26 +36,24 @@ def with_parsed_event(messages: DataFrame) -> DataFrame:
     raw = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         codec.utf8_text("value").alias("value_text"),
-    ).select("*", codec.without_mistyped_text(F.col("value_text")).alias("_strict_text"))
-    raw = raw.select("*", F.when(F.spark_partition_id() >= 0, codec.parse_log_event(F.col("_strict_text")))
-                     .alias("_raw_event"))
-    corrupt = F.col(f"_raw_event.{spec.CORRUPT_COLUMN}").isNotNull()
-    as_object = F.from_json(F.col("value_text"), "map<string,string>", codec.JSON_OPTIONS_LENIENT)
-    unreadable = F.when(F.spark_partition_id() >= 0,
-                        F.when(corrupt, as_object.isNull())
-                        .otherwise(F.col("value_text").isNotNull() & (F.col("value_text") != "") & F.col("_raw_event").isNull())
-                        | codec.holds_more_than_an_object(F.col("value_text")))
-    flagged = raw.select("*", unreadable.alias(UNREADABLE))
+    ).select("*", F.when(F.spark_partition_id() >= 0, codec.parse_log_event(F.col("value_text"))).alias("_parsed"))
+    sent = codec.only_document(F.col("_parsed"))
+    flagged = raw.select("*", sent.alias("_sent"), F.coalesce(
+        (F.col("value_text") != "") & sent.isNull(), F.lit(False)).alias(UNREADABLE))
+    document, features = F.col("_sent"), F.col("_sent.features")
+    texts = [document["timestamp"], document["device_id"], *[features[c] for c in [*spec.CATEGORICAL, spec.LABEL]]]
+    corrupt = reduce(Column.__or__, map(codec.is_mistyped_text, texts),
+                     F.col(UNREADABLE) | F.col(f"_parsed.{spec.CORRUPT_COLUMN}").isNotNull())
+    record = F.struct(*[(codec.sent_text(features[c]) if c in [*spec.CATEGORICAL, spec.LABEL] else features[c]).alias(c)
+                        for c in spec.RECORD_COLUMNS])
+    event = F.struct(codec.sent_text(document["timestamp"]).alias("timestamp"),
+                     codec.sent_text(document["device_id"]).alias("device_id"),
+                     F.when(features.isNotNull(), record).alias("features"),
+                     F.when(corrupt, F.col("value_text")).alias(spec.CORRUPT_COLUMN))
     # The same guard on the final event keeps every later filter above it,
     # where the flattened fields are plain field accesses.
-    event = F.when(F.spark_partition_id() < 0, F.lit(None)).when(F.col(UNREADABLE), F.struct(
-        F.lit(None).cast("string").alias("timestamp"), F.lit(None).cast("string").alias("device_id"),
-        F.lit(None).cast(spec.record_struct()).alias("features"),
-        F.col("value_text").alias(spec.CORRUPT_COLUMN))).when(F.col("_strict_text") != F.col("value_text"), F.struct(
-            *[F.col(f"_raw_event.{c}").alias(c) for c in ("timestamp", "device_id", "features")],
-            F.col("value_text").alias(spec.CORRUPT_COLUMN))).otherwise(F.col("_raw_event"))
-    return flagged.select("partition", "offset", "arrival", "value", "value_text", event.alias(PARSED),
-                          UNREADABLE)
+    return flagged.select("partition", "offset", "arrival", "value", "value_text",
+                          F.when(F.spark_partition_id() >= 0, event).alias(PARSED), UNREADABLE)
 
 
 def parse_log_events(messages: DataFrame) -> DataFrame:
@@ -93,10 +92,9 @@ def parse_status_messages(messages: DataFrame, keep_unreadable: bool = False) ->
     p = messages.select(
         "partition", "offset", F.col("timestamp").alias("arrival"),
         # Guarded like the log parser, so each message is parsed once.
-        F.when((F.spark_partition_id() >= 0) & ~codec.holds_more_than_an_object(codec.utf8_text("value")),
-               codec.parse_status_event(codec.utf8_text("value"))).alias("_status"),
-    )
-    readable = F.col("_status").isNotNull() & F.col(f"_status.{spec.CORRUPT_COLUMN}").isNull()
+        F.when(F.spark_partition_id() >= 0, codec.parse_status_event(codec.utf8_text("value"))).alias("_parsed"),
+    ).select("*", codec.only_document(F.col("_parsed")).alias("_status"))
+    readable = F.col("_status").isNotNull()
     out = p.select("partition", "offset", "arrival",
                    *[F.col(f"_status.{c}").alias(c) for c in spec.STATUS_FIELDS],
                    readable.alias("readable"))

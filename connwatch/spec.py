@@ -58,36 +58,30 @@ def feature_type(name: str) -> T.DataType:
     return _SPARK_TYPE[dict(FEATURE_KINDS)[name]]
 
 
-def record_struct() -> T.StructType:
+def record_struct(text_type: T.DataType = T.StringType()) -> T.StructType:
     """The 41 features and the label, typed, all nullable."""
-    fields = [T.StructField(n, _SPARK_TYPE[k]) for n, k in FEATURE_KINDS]
-    return T.StructType(fields + [T.StructField(LABEL, T.StringType())])
+    fields = [T.StructField(n, text_type if k == "str" else _SPARK_TYPE[k]) for n, k in FEATURE_KINDS]
+    return T.StructType(fields + [T.StructField(LABEL, text_type)])
 
 
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def log_event_schema(with_corrupt: bool = True) -> T.StructType:
+def log_event_schema(text_type: T.DataType = T.StringType()) -> T.StructType:
     """Schema of a log message: event time text, device and nested features."""
-    fields = [
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("device_id", T.StringType()),
-        T.StructField("features", record_struct()),
-    ]
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
-    return T.StructType(fields)
+    return T.StructType([
+        T.StructField("timestamp", text_type),
+        T.StructField("device_id", text_type),
+        T.StructField("features", record_struct(text_type)),
+    ])
 
 
 STATUS_FIELDS: list[str] = ["device_id", "timestamp", "status", "original_label"]
 
 
-def status_event_schema(with_corrupt: bool = True) -> T.StructType:
+def status_event_schema() -> T.StructType:
     """Schema of a published status event: four text fields."""
-    fields = [T.StructField(n, T.StringType()) for n in STATUS_FIELDS]
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(n, T.StringType()) for n in STATUS_FIELDS])
 
 
 # Layout of a Kafka source (and of a topic dumped to Parquet).

@@ -29,6 +29,18 @@ def test_text_fields_take_json_strings_only(spark):
     assert [r["service"] for r in flat] == ["http", "http", "http", None, "http"]
 
 
+def test_nested_values_in_text_fields(spark):
+    values = [log_event(device={"a": {"b": 1}}), log_event(service=[[1], [2]]), {**log_event(), "extra": {"label": 3}},
+              {**log_event(), "features": [1]}, "null", "5"]
+    msgs = topic_rows(spark, values)
+    rows = parse.parse_log_events(msgs).orderBy("offset").collect()
+    assert [(r["device_id"], r["has_features"], r["corrupt"]) for r in rows] == [
+        (None, True, True), ("device_001", True, True), ("device_001", True, False), ("device_001", False, True),
+        (None, False, True), (None, False, True)]
+    assert [r["service"] for r in parse.flatten_log_events(msgs).orderBy("offset").collect()] == [
+        "http", None, "http", None, None, None]
+
+
 def test_status_text_after_the_object_is_refused(spark):
     good = json.dumps(status_event("d1", "2026-03-02T00:00:00Z", "ATTACK", None))
     rows = parse.parse_status_messages(topic_rows(spark, [good, good + " x", good + good, "", None])).collect()

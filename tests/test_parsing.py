@@ -69,4 +69,4 @@ def test_one_parse_per_message_in_plan(spark):
     msgs = topic_rows(spark, [log_event()])
     flat = parse.flatten_log_events(msgs)
     plan = features.scorable_rows(flat)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(timestamp") == 1
+    assert plan.count("from_json(") == 1

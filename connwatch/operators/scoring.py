@@ -62,18 +62,19 @@ class LinearModel:
     binary: dict
     category: dict  # feature -> {value: weight}
 
-    def score(self, scaler: Scaler) -> Column:
-        parts: list[Column] = [F.lit(float(self.intercept))]
-        for c, w in self.numeric.items():
-            parts.append(F.lit(float(w)) * scaler.z(c))
-        for c, w in self.binary.items():
-            parts.append(F.lit(float(w)) * F.col(c).cast("double"))
+    def contributions(self, scaler: Scaler) -> dict[str, Column]:
+        """What each feature adds to the score of a row, by feature name."""
+        parts = {c: F.lit(float(w)) * scaler.z(c) for c, w in self.numeric.items()}
+        parts |= {c: F.lit(float(w)) * F.col(c).cast("double") for c, w in self.binary.items()}
         for c, values in self.category.items():
             weights = F.create_map(*[F.lit(x) for v, w in values.items() for x in (v, float(w))])
-            parts.append(F.coalesce(F.try_element_at(weights, F.col(c)), F.lit(0.0)))
-        total = parts[0]
-        for p in parts[1:]:
-            total = total + p
+            parts[c] = F.coalesce(F.try_element_at(weights, F.col(c)), F.lit(0.0))
+        return parts
+
+    def score(self, scaler: Scaler) -> Column:
+        total = F.lit(float(self.intercept))
+        for part in self.contributions(scaler).values():
+            total = total + part
         return total
 
 
@@ -119,6 +120,23 @@ def predict_attack(df: DataFrame, scaler: Scaler, model: LinearModel) -> DataFra
                                                (F.col("score") > 0).cast("int"))))
 
 
+def top_contributions(scored: DataFrame, scaler: Scaler, model: LinearModel, top: int = 3,
+                      keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """The features that raised each row's score most: keys, device_id, rank, feature and contribution.
+
+    Only contributions above 0 count, and equal ones rank by feature name.  They are sorted within the row, so nothing
+    is shuffled.
+    """
+    parts = F.array(*[F.struct((-c).alias("less"), F.lit(f).alias("feature"))
+                      for f, c in model.contributions(scaler).items()])
+    raised = F.slice(F.array_sort(F.filter(parts, lambda p: p["less"] < 0)), 1, top)
+    # The sorted array is built once, in a column of its own, before its entries become rows.
+    rows = scored.select(*keys, "device_id", F.when(F.spark_partition_id() >= 0, raised).alias("_raised"))
+    return (rows.select(*keys, "device_id", F.posexplode("_raised").alias("_place", "_part"))
+                .select(*keys, (F.col("_place") + 1).alias("rank"), "device_id", F.col("_part.feature").alias("feature"),
+                        (-F.col("_part.less")).alias("contribution")))
+
+
 def status_of(prediction: Column) -> Column:
     """ATTACK for prediction 1; NORMAL for anything else, a missing prediction included."""
     return F.when(prediction == 1, F.lit(spec.STATUS_ATTACK)).otherwise(F.lit(spec.STATUS_NORMAL))

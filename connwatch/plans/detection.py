@@ -91,6 +91,12 @@ def top_attacking_devices(messages: DataFrame, scaler, model, top: int = 10) ->
                                                      "attacks", "messages")
 
 
+def explain_attack_verdicts(messages: DataFrame, scaler, model, top: int = 3) -> DataFrame:
+    """For every message called an attack, the ``top`` features that raised its score most."""
+    attacks = scored_messages(messages, scaler, model).where(F.col("status") == spec.STATUS_ATTACK)
+    return scoring.top_contributions(attacks, scaler, model, top)
+
+
 def feature_drift(messages: DataFrame, stats: DataFrame) -> DataFrame:
     """Live mean and spread of each numeric feature over scorable messages, against the fitted scaler."""
     flat = parse.flatten_log_events(messages)
@@ -146,3 +152,9 @@ def top_attacking_devices_table(spark: SparkSession, tables_dir: str) -> DataFra
 def feature_drift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return feature_drift(t.log_messages(), t.table("scaler_stats"))
+
+
+def explain_attack_verdicts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each flagged message was flagged, so an analyst need not guess."""
+    t = Tables(spark, tables_dir)
+    return explain_attack_verdicts(t.log_messages(), t.scaler(), t.linear_model())

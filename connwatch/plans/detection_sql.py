@@ -78,3 +78,24 @@ FROM lm LEFT JOIN scores sc ON sc.row_key = lm."partition" * 10000000000 + lm."o
 
 
 TO_STATUS_EVENTS_SQL = _to_status_events_sql()
+
+EXPLAIN_ATTACK_VERDICTS_SQL = scored_logs_cte() + """,
+added AS (
+  SELECT n.row_key, n.feature,
+         t.weight * ((n.x - s.mean) / CASE WHEN s.scale = 0 THEN 1.0 ELSE s.scale END) AS contribution
+  FROM num_long n JOIN model_terms t ON t.term = 'numeric' AND t.feature = n.feature
+  JOIN scaler_stats s ON s.column_name = n.feature
+  UNION ALL
+  SELECT b.row_key, b.feature, t.weight * b.x FROM bin_long b
+  JOIN model_terms t ON t.term = 'binary' AND t.feature = b.feature
+  UNION ALL
+  SELECT c.row_key, c.feature, t.weight FROM cat_long c
+  JOIN model_terms t ON t.term = 'category' AND t.feature = c.feature AND t.category_value = c.v
+),
+ranked AS (
+  SELECT l."partition", l."offset", l.device_id, a.feature, a.contribution,
+         row_number() OVER (PARTITION BY a.row_key ORDER BY a.contribution DESC, a.feature) AS rank
+  FROM added a JOIN scored_logs l USING (row_key) WHERE l.status = 'ATTACK' AND a.contribution > 0
+)
+SELECT "partition", "offset", rank, device_id, feature, contribution FROM ranked WHERE rank <= 3
+"""

@@ -74,6 +74,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears whole or not at all; False when the path is already taken."""
+    jvm = spark.sparkContext._jvm
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = not fs.exists(target) and bool(fs.rename(source, target))
+    if not done:
+        fs.delete(source, False)
+    return done
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file written by write_text."""
     return "\n".join(r.value for r in spark.read.text(path).collect())

@@ -31,6 +31,8 @@ SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 NONE, PAD, WIDEST = np.int32(2**31 - 1), np.int32(2**31 - 1), 128
 TEXT_SLICE = 500_000
+#: Ids of words seen before that a task keeps; a few very long words count as much as many short ones.
+MOST_KNOWN_IDS = 1_000_000
 
 
 class PairTable:
@@ -175,6 +177,8 @@ class BytePairCodec:
         """(flat ids, ids per text)."""
         chunks = [CHUNKS.findall(t or "") for t in texts]
         ids, lengths = self.chunks.rows_of([c for cs in chunks for c in cs])
+        if len(self.chunks.data) > MOST_KNOWN_IDS:
+            self.chunks.clear()
         return ids, ragged.regroup(lengths, [len(c) for c in chunks])
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,24 +187,13 @@ class BytePairCodec:
         return ragged.take(self.token_bytes, self.token_starts[ids], sizes), ragged.regroup(sizes, lengths)
 
 
-_codecs: dict[int, BytePairCodec] = {}
-
-
-def _codec(rank_file: bytes) -> BytePairCodec:
-    """One codec per Python worker, so that its words stay known from task to task."""
-    key = hash(rank_file)
-    if key not in _codecs:
-        _codecs[key] = BytePairCodec(rank_file)
-    return _codecs[key]
-
-
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (the token ids of the whole text) for every row of ``docs``."""
     with open(rank_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = BytePairCodec(ranks.value)  # goes with the task, and the words it knows with it
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in ragged.slices(texts, TEXT_SLICE):
@@ -218,7 +211,7 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
         ranks = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = BytePairCodec(ranks.value)  # goes with the task, and the words it knows with it
         for batch in batches:
             all_ids = batch.column("ids")
             sizes = np.asarray(all_ids.value_lengths().fill_null(0))

@@ -13,17 +13,18 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node ties its larger neighbours to the smallest node it sees,
     then ties itself and its smaller neighbours to it.  The number of steps grows with the logarithm of the graph, and
-    no step gathers a node's neighbours in one place: minima are combined before the shuffle and joined back.
+    no step gathers a node's neighbours in one place: minima are combined before the shuffle, stored, and joined back, so
+    that Spark can split the links of a node with very many over several tasks.
     """
     edges = store(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v")
                   .distinct(), "links")
     before = None
     while True:
         both = edges.union(edges.select(F.col("v"), F.col("u")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        least = store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = store(large, "large-star")
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        low = store(large.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
         small = (large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
                  .union(low.select("u", F.col("m").alias("v"))).distinct())
         edges = store(small, "small-star")

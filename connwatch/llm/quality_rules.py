@@ -90,15 +90,18 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), rows, REPORT)
 
 
-def drop_rejected(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is kept, whole and with all their columns.
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns; their bad lines are taken out of ``text``.
 
-    The verdict is one function call beside the text, so nothing is joined or shuffled.
+    The new text is one function call beside the old, so nothing is joined or shuffled.
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("boolean")
-    def is_kept(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: judge(t or "")[6])
+    @F.pandas_udf("string")
+    def kept_text(texts: pd.Series) -> pd.Series:
+        return pd.Series([judge(t or "")[-1] for t in texts], dtype=object)
 
-    return docs.where(is_kept(F.col("text").cast("string")))
+    # Called nondeterministic, so that the optimizer does not call it once more for the filter.
+    text = kept_text.asNondeterministic()(F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"), text.alias("kept")).where("kept is not null")
+    return rows.select([F.col("kept" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])

@@ -36,7 +36,7 @@ STRINGS = LENGTH - KEY + 1  # at most this many strings share one place of their
 BLOCK = 8
 CORE = LENGTH - BLOCK + 1
 EDGE = BLOCK - 1
-SLICE, SYMBOLS = 1 << 20, 60_000
+SLICE, SYMBOLS = 1 << 18, 60_000
 MOST_BLOCKS = SYMBOLS // (2 * BLOCK)  # of one core in one suffix array
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 STRETCHES = "key bigint, content bigint, doc_id bigint, place bigint, known boolean"
@@ -51,16 +51,18 @@ def _mix(a: np.ndarray, b: np.ndarray, factor: int) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-@lru_cache(maxsize=4)
 def _power_table(size: int, base: int) -> np.ndarray:
     table = np.full(size, np.uint64(base))
     table[0] = 1
     return np.cumprod(table)
 
 
+_kept_powers = lru_cache(maxsize=2)(_power_table)
+
+
 def _powers(n: int, base: int) -> np.ndarray:
-    """Powers 0 to n - 1 of ``base``, modulo 2 ** 64."""
-    return _power_table(max(2 * SLICE, 1 << n.bit_length()), base)[:n]
+    """Powers 0 to n - 1 of ``base``, modulo 2 ** 64; those for a longer text than usual are made for it alone."""
+    return _kept_powers(2 * SLICE, base)[:n] if n <= 2 * SLICE else _power_table(n, base)
 
 
 class Hashes:
@@ -135,12 +137,13 @@ def _first_known(doc_ids: np.ndarray, places: np.ndarray, keys: np.ndarray, cont
     return np.where(known, spread, keys), known
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
-    texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(ids, bytes laid end to end, bytes of each text) of some texts at a time."""
+    texts = batch.column("text").to_pylist()
     ids = np.array(batch.column("doc_id").to_pylist(), np.int64)
     for start, end in ragged.slices(texts, SLICE):
-        lengths = np.array([len(t) for t in texts[start:end]], np.int64)
-        yield ids[start:end], np.frombuffer(b"".join(texts[start:end]), np.uint8), lengths
+        data = [(t or "").encode() for t in texts[start:end]]
+        yield ids[start:end], np.frombuffer(b"".join(data), np.uint8), np.array([len(t) for t in data], np.int64)
 
 
 def _file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

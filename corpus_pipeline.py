@@ -16,8 +16,8 @@ from connwatch.llm import byte_pairs, mixing, quality_rules, repeats, simhash
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the line rules keep, unchanged."""
-    return quality_rules.drop_rejected(docs)
+    """Documents that the line rules keep, without their bad lines."""
+    return quality_rules.clean_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,7 +19,10 @@ def test_line_rules(spark):
     assert rows[3]["kept_text"] == GOOD
     assert (rows[2]["n_words"], rows[2]["n_repeat_words"], rows[2]["word_chars"]) == (50, 50, 200)
     assert rows[1]["n_symbols"] == 7
-    assert {r["doc_id"] for r in quality_rules.drop_rejected(docs).collect()} == {0, 3}
+    cleaned = quality_rules.clean_documents(docs.withColumn("kept", docs["text"]))
+    assert cleaned.columns == ["doc_id", "text", "kept"]
+    assert {r["doc_id"]: (r["text"], r["kept"]) for r in cleaned.collect()} == {0: (texts[0],) * 2, 3: (GOOD, texts[3])}
+    assert quality_rules.clean_documents(docs.limit(0)).count() == 0
 
 
 def test_repeated_words_equal_brute_force():

@@ -7,8 +7,9 @@ its own marks, so a host may mix layouts.
 The streams of a host's pages of one layout are then aligned one after another: what they share stays, and what only
 some have becomes optional.  The result, a regular expression without alternatives, is their wrapper.  It is built from
 what at least half of the pages have, so its length depends on the pages' length and not on their number.  Every page is
-matched against its wrapper: texts that match belong to the template and go; what fills the varying slots is the article.
-Where most of an article matches, the pages are copies of each other, and it stays whole.
+matched against its wrapper: texts that match belong to the template and go; what fills the varying slots is the article,
+with the headings right above it, which many articles may share.  Where most of an article matches, the pages are copies
+of each other, and it stays whole.
 
 Null and empty pages, and pages without an article, give empty text.  Pages without a host share wrappers.  Repeated
 rows give repeated results and count as one page.
@@ -38,6 +39,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
                    r"""|<[!?][^>]*>?|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|[^<]+|<""",
                    re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+HEADING = re.compile(r"(?:.*/|<)?h([1-6])\Z")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub "
              "sup time tt u var wbr acronym label nobr br img".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -127,8 +129,15 @@ def _boilerplate(element: str) -> int:
 
 @lru_cache(maxsize=1 << 14)
 def _elements(path: str) -> tuple[tuple[str, ...], str, frozenset[str], int]:
-    """(elements of a path, their tags alone, their tags and words, the greatest ``_boilerplate`` among them)."""
+    """(elements of a path, their tags alone, their tags and words, the greatest ``_boilerplate`` among them).
+
+    Headings in the header of an article are its title, so that header is left out of their path.
+    """
     elements = tuple("<" + e.lstrip("<") for e in path.split("/<")) if path else ()
+    tags = [e.split(" ")[0] for e in elements]
+    if tags and HEADING.match(tags[-1]) and "<article" in tags:
+        inside = tags.index("<article")
+        elements = elements[:inside] + tuple(e for e, tag in zip(elements[inside:], tags[inside:]) if tag != "<header")
     return (elements, "/".join(e.split(" ")[0][1:] for e in elements),
             frozenset(w for e in elements for w in e.split(" ")), max(map(_boilerplate, elements), default=0))
 
@@ -219,13 +228,21 @@ def template_items(stream: list[int], wrapper: Sequence[int]) -> set[int]:
 
 
 def varying_texts(article: list[tuple[str, str]], wrapper: Sequence[int]) -> list[str]:
-    """The article's texts without those of the template."""
+    """The article's texts without those of the template; fixed headings stay where varying text comes right below."""
     texts = [text for _, text in article]
     if not wrapper:
         return texts
     fixed = template_items(stream_of(article), wrapper)
-    kept = [text for tags, text in article if _item(f"{tags} {text}") not in fixed]
-    return kept if 2 * sum(map(len, kept)) >= sum(map(len, texts)) else texts
+    kept, above = [], 0  # above: headings of a lower level than this belong to the text that follows
+    for tags, text in reversed(article):
+        heading = HEADING.match(tags)
+        level = int(heading[1]) if heading else 7
+        if _item(f"{tags} {text}") not in fixed or level < above:
+            kept.append(text)
+            above = level
+        elif not heading:
+            above = 0
+    return kept[::-1] if 2 * sum(map(len, kept)) >= sum(map(len, texts)) else texts
 
 
 def host_of(url: Column) -> Column:

@@ -155,6 +155,16 @@ def test_template_text_inside_articles_goes(spark):
     assert texts_of(spark, [page.format(w="one")] * 6) == ["Story one is told here.\nShare this story\nBy one"] * 6
 
 
+@pytest.mark.parametrize("pages", [4, 6, 40])
+def test_headings_that_articles_share_stay(spark, pages):
+    page = ("<body><header><h1>Site</h1></header><article><header><h1>Title {n}</h1><p>Menu</p></header><p>Story {n} begins.</p>"
+            "<h2>Background</h2><h3>In short</h3><p>It was {n}.</p><h2>What next</h2><p>Then {n} more, they say.</p>"
+            "<h2>Services</h2><p>Share this story</p></article>")
+    own = "Title {n}\nStory {n} begins.\nBackground\nIn short\nIt was {n}.\nWhat next\nThen {n} more, they say."
+    fixed = "\nServices\nShare this story" if pages < page_wrappers.LEAST_PAGES else ""
+    assert texts_of(spark, [page.format(n=n) for n in range(pages)]) == [own.format(n=n) + fixed for n in range(pages)]
+
+
 def test_each_page_is_read_by_its_own_layout(spark):
     assert texts_of(spark, ["<article><p>A</p></article><p>x</p>", "<main><p>B</p></main>", "<div class=content><p>C</div>",
                             "<p>D</p>", "<article><nav>Menu</nav></article><main><p>E</p></main>"]) == list("ABCDE")

@@ -136,3 +136,23 @@ def device_state_history(events: DataFrame, chunks: int | None = None) -> DataFr
     return held.join(following, ["device_id", "change_no"], "left").select(
         "device_id", "change_no", "first.status", "first.timestamp", "first.original_label",
         F.col("first.arrival").alias("since"), "until", seconds.alias("held_seconds"), "events")
+
+
+def status_at_arrival(messages: DataFrame, events: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each message (partition, offset, device_id, arrival) with its device's status as it stood at its arrival.
+
+    That is the last event to arrive no later than the message; without one, the status fields are null.  Messages and
+    events are put in one order per device and the last event is carried along, so no pairs are formed and a device with
+    a large share of the messages is spread over many tasks.
+    """
+    last = F.struct("arrival", "partition", "offset", "status", "timestamp")
+    place = ["device_id", "arrival", "partition", "offset"]
+    both = (events.select(*place, F.lit(0).alias("_asks"), last.alias("_event"))
+            .unionByName(messages.select(*place, F.lit(1).alias("_asks")), allowMissingColumns=True)
+            .where(F.col("device_id").isNotNull()))
+    order = [F.col(c) for c in ("arrival", "_asks", "partition", "offset")]
+    carried = scan.running(scan.materialize(both), ["device_id"], order, F.unix_micros("arrival"),
+                           {"_last": ("max", F.col("_event"))}, chunks=chunks)
+    return carried.where("_asks = 1").select("partition", "offset", "device_id", "arrival", "_last.status",
+                                             F.col("_last.timestamp").alias("event_timestamp"),
+                                             F.col("_last.arrival").alias("published"))

@@ -72,3 +72,10 @@ def stream_latency_by_minute_table(spark: SparkSession, tables_dir: str) -> Data
     """How long the detection service takes from a log message's arrival to its published verdict."""
     t = Tables(spark, tables_dir)
     return publishing_delay_by_minute(t.log_messages(), t.live_status_messages())
+
+
+def status_at_arrival_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the board showed when each message came in, to tell new attacks from those on devices under alarm."""
+    t = Tables(spark, tables_dir)
+    heard = parse.flatten_log_events(t.log_messages(), keep=("arrival",))
+    return status.status_at_arrival(heard, parse.parse_status_messages(t.live_status_messages()))

@@ -27,3 +27,15 @@ SELECT to_timestamp(floor(epoch(arrived) / 60) * 60) AS minute, count(*) AS even
        avg(delay) AS mean_delay, max(delay) AS max_delay
 FROM d GROUP BY 1
 """
+
+STATUS_AT_ARRIVAL_SQL = f"""WITH {parsed_logs_cte()},
+{PUBLISHED_CTE},
+board AS (
+  SELECT device_id, arrival, arg_max({{'st': status, 'ts': "timestamp"}}, ("partition", "offset")) AS shown
+  FROM st WHERE device_id IS NOT NULL GROUP BY ALL
+)
+SELECT l."partition", l."offset", l.device_id, l.arrival, b.shown.st AS status, b.shown.ts AS event_timestamp,
+       b.arrival AS published
+FROM (SELECT * FROM lm WHERE device_id IS NOT NULL) l
+ASOF LEFT JOIN board b ON l.device_id = b.device_id AND l.arrival >= b.arrival
+"""

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from connwatch import session
-from connwatch.operators import features, parse, traffic
+from connwatch.operators import features, parse, sequences, traffic
 from connwatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -87,3 +87,8 @@ def unseen_category_values_table(spark: SparkSession, tables_dir: str) -> DataFr
 def rejects_by_reason_per_hour_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of arrival, unscorable log messages by reject reason: a broken producer shows up here."""
     return traffic.rejects_by_reason_per_hour(Tables(spark, tables_dir).log_messages())
+
+
+def frequent_attack_sequences_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attacks that tend to follow one another on a device, such as a probe before an intrusion."""
+    return sequences.frequent_sequences(sequences.attack_steps(Tables(spark, tables_dir).log_messages()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connwatch.operators import parse, status
+from connwatch.operators import change_points, parse, status
 from connwatch.sources.tables import Tables
 
 
@@ -60,3 +60,9 @@ def status_confusion_counts_table(spark: SparkSession, tables_dir: str) -> DataF
 def read_status_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded status events, read as a bounded table."""
     return status_events(spark, tables_dir)
+
+
+def attack_share_change_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each device's share of ATTACK verdicts shifted lastingly, as single verdicts are too noisy to tell."""
+    return change_points.attack_share_change_points(
+        parse.parse_status_messages(Tables(spark, tables_dir).live_status_messages()))

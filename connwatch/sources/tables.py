@@ -46,6 +46,10 @@ class Tables:
     def status_topic(self) -> Topic:
         return self._topic(spec.STATUS_TOPIC, "status_messages")
 
+    @property
+    def live_status_topic(self) -> Topic:
+        return self._topic(spec.STATUS_TOPIC, "live_status_messages")
+
     def log_messages(self) -> DataFrame:
         return self.table("log_messages")
 

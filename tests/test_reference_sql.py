@@ -24,7 +24,7 @@ CASES = [
     (records, records_sql, ["split_by_class", "class_counts", "category_domains", "category_frequencies",
                             "label_value_audit", "feature_profile", "running_class_counts", "standardize_features",
                             "predict_attack", "fixed_model_metrics", "fit_scaler"]),
-    (delivery, delivery_sql, ["recover_lost_verdicts", "stream_latency_by_minute"]),
+    (delivery, delivery_sql, ["recover_lost_verdicts", "stream_latency_by_minute", "status_at_arrival"]),
     (ingest, ingest_sql, ["read_connections_csv", "csv_parse_errors", "load_connection_csv"]),
 ]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from connwatch import spec
+from connwatch import session, spec
 from connwatch.operators import scan, scoring
 from connwatch.operators.traffic import category_values
 
@@ -63,8 +63,12 @@ class DomainIndex:
         head = F.substring(F.encode(F.col("value"), "UTF-8"), 1, 6)
         lead = F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
         vals = scan.materialize(vals)
-        self.index = scan.materialize(scan.positions(vals, ["column_name"], [F.col("value")], lead,
-                                                     name="_idx").select("column_name", "value", "_idx"))
+        index = scan.positions(vals, ["column_name"], [F.col("value")], lead, name="_idx").select(
+            "column_name", "value", "_idx")
+        # Stored as a table, so that the planner knows its size and broadcasts it where it is small.
+        path = session.run_folder(df.sparkSession, "category-domains")
+        index.write.parquet(path)
+        self.index = df.sparkSession.read.schema(index.schema).parquet(path)
         self.sizes = {r["column_name"]: int(r["n"]) for r in
                       vals.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 

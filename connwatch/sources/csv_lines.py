@@ -22,6 +22,8 @@ from connwatch import spec
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: A fraction that is not zero; seen in the text, as a decimal type would round a small one away.
 FRACTION_PATTERN = r"^[+-]?[0-9]*\.0*[1-9][0-9]*$"
+#: A number other than zero; one that a decimal type makes zero is a fraction, such as 1e-25.
+NONZERO_PATTERN = r"^[+-]?[0.]*[1-9]"
 CSV_FIELDS = spec.RECORD_COLUMNS + ["level"]
 
 
@@ -48,13 +50,15 @@ def _blank(field: Column) -> Column:
 
 
 def _whole_number(field: Column) -> Column:
+    """The number as bigint; null where the text is none, has a fraction or is out of range."""
     d = field.try_cast("decimal(38,18)")
-    return ~field.rlike(FRACTION_PATTERN) & d.isNotNull() & (d == F.floor(d)) & F.floor(d).try_cast("bigint").isNotNull()
+    whole = (d == F.floor(d)) & ~field.rlike(FRACTION_PATTERN) & ((d != 0) | ~field.rlike(NONZERO_PATTERN))
+    return F.when(whole, F.floor(d).try_cast("bigint"))
 
 
 def field_ok(field: Column, is_integer: Column) -> Column:
     """True when the text of a numeric feature is acceptable."""
-    return _blank(field) | (field.rlike(NUMBER_PATTERN) & (~is_integer | _whole_number(field)))
+    return _blank(field) | (field.rlike(NUMBER_PATTERN) & (~is_integer | _whole_number(field).isNotNull()))
 
 
 def csv_parse_errors(rows: DataFrame) -> DataFrame:
@@ -71,34 +75,27 @@ def csv_parse_errors(rows: DataFrame) -> DataFrame:
 def typed_with_check(rows: DataFrame) -> DataFrame:
     """Rows with the 38 numeric features converted, plus ``_bad_column``, the first bad one.
 
-    Each field is parsed once into a temporary column; the conversion and the
-    check then read those columns, so the plan stays small.
+    One small expression converts and checks every field of a line, instead of 38 copies of it that would take longer to
+    compile than to run.
     """
-    parsed = rows.select(
-        "*",
-        *[F.col(c).try_cast("decimal(38,18)").alias(f"_d_{c}") for c in spec.INTEGER_FEATURES],
-        *[F.col(c).rlike(NUMBER_PATTERN).alias(f"_n_{c}") for c in spec.NUMBER_FEATURES],
-    )
-    values = {}
-    for c in spec.INTEGER_FEATURES:
-        d = F.col(f"_d_{c}")
-        values[c] = F.when((d == F.floor(d)) & ~F.col(c).rlike(FRACTION_PATTERN), F.floor(d).try_cast("bigint"))
-    for c in spec.RATE_FEATURES:
-        values[c] = F.col(c).try_cast("double")
-    typed = parsed.select(
-        "*",
-        *[F.when(_blank(F.col(c)), F.lit(None)).otherwise(values[c]).alias(f"_v_{c}") for c in spec.NUMBER_FEATURES])
-    # One flag per column in an array, then the position of the first true
-    # one: the generated code stays split into small methods.
-    flags = F.array(*[~_blank(F.col(c)) & (~F.col(f"_n_{c}") | F.col(f"_v_{c}").isNull())
-                      for c in spec.NUMBER_FEATURES])
-    typed = typed.withColumn("_flags", flags)
-    pos = F.array_position(F.col("_flags"), True)
+    rates = [i for i, c in enumerate(spec.NUMBER_FEATURES) if c in spec.RATE_FEATURES]
+
+    def typed(field: Column, place: Column) -> Column:
+        blank, is_rate = _blank(field), place.isin(rates)
+        whole = F.when(~blank & ~is_rate, _whole_number(field))
+        rate = F.when(~blank & is_rate, field.try_cast("double"))
+        bad = ~blank & (~field.rlike(NUMBER_PATTERN) | F.when(is_rate, rate.isNull()).otherwise(whole.isNull()))
+        return F.struct(whole.alias("whole"), rate.alias("rate"), bad.alias("bad"))
+
+    # spark_partition_id() is nondeterministic, so the optimizer does not copy the conversion into every column.
+    fields = F.when(F.spark_partition_id() >= 0, F.transform(F.array(*spec.NUMBER_FEATURES), typed))
+    checked = rows.withColumn("_fields", fields)
+    number = {c: F.col("_fields")[i]["rate" if c in spec.RATE_FEATURES else "whole"].alias(c)
+              for i, c in enumerate(spec.NUMBER_FEATURES)}
+    bad = F.array_position(F.col("_fields.bad"), True)
     names = F.array(*[F.lit(c) for c in spec.NUMBER_FEATURES])
-    bad_expr = F.when(pos > 0, F.element_at(names, pos.cast("int")))
-    out = typed.select("file_name", "line_no", *[F.col(f"_v_{c}").alias(c) if c in spec.NUMBER_FEATURES else F.col(c)
-                                                  for c in spec.RECORD_COLUMNS], bad_expr.alias("_bad_column"))
-    return out
+    return checked.select("file_name", "line_no", *[number.get(c, F.col(c)) for c in spec.RECORD_COLUMNS],
+                          F.when(bad > 0, F.element_at(names, bad.cast("int"))).alias("_bad_column"))
 
 
 class CsvValueError(ValueError):

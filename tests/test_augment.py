@@ -129,3 +129,25 @@ def test_large_domains_resample_by_join_with_same_laws(spark, conn):
     a = augment.augment_records(rows, index, 0.5, 42)
     b = augment.augment_records(rows, literal, 0.5, 42)
     assert a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_balanced_table_perturbs_only_the_synthetic_rows(spark, conn):
+    n = 6000
+    table = augment.augmented_balanced_table(conn, n).cache()
+    assert table.count() == n and table.select("draw_id").distinct().count() == n
+    drawn = table.alias("t").join(conn.alias("c"), "record_id")
+    assert drawn.count() == n
+    assert drawn.where(~F.col("t.label").eqNullSafe(F.col("c.label"))).count() == 0
+    assert table.where(records.class_of() == "attack").count() / n == pytest.approx(0.5, abs=0.03)
+    assert table.where("synthetic").count() / n == pytest.approx(0.5, abs=0.03)
+    changed = F.lit(False)
+    for c in spec.FEATURES:
+        changed = changed | ~F.col(f"t.{c}").eqNullSafe(F.col(f"c.{c}"))
+    assert drawn.where(changed & ~F.col("synthetic")).count() == 0
+    assert drawn.where(changed & F.col("synthetic")).count() > 0.4 * n
+    for c in spec.CATEGORICAL:
+        assert table.select(c).distinct().exceptAll(conn.select(c).distinct()).count() == 0
+    # Draws of the same record are perturbed independently.
+    repeated = table.where("synthetic").groupBy("record_id").agg(
+        F.count("*").alias("n"), F.countDistinct("src_bytes", "same_srv_rate", "service").alias("kinds"))
+    assert repeated.where("n > 2 and kinds = 1").count() < 0.2 * repeated.where("n > 2").count()

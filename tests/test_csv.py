@@ -36,7 +36,7 @@ def test_coerce_accepts_integral_decimals_and_na(spark):
     assert r["duration"] == 12 and r["src_bytes"] is None and r["serror_rate"] == pytest.approx(0.1)
 
 
-@pytest.mark.parametrize("bad", ["12.5", "abc", "0x1F", " 1", "1.2.3"])
+@pytest.mark.parametrize("bad", ["12.5", "abc", "0x1F", " 1", "1.2.3", "1e-25", "9e99"])
 def test_coerce_fails_naming_the_column(spark, bad):
     rows = [("f", 1, _line()), ("f", 2, _line(hot=bad))]
     df = csv_lines.coerce_numeric(csv_lines.read_connections_csv(_lines(spark, rows)))

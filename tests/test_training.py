@@ -23,11 +23,12 @@ def test_held_out_accuracy_and_reload(spark, medium, scratch, kind):
     assert out.exceptAll(again.select("record_id", F.col("label_attack").cast("int"), "prediction")).count() == 0
 
 
-def test_stream_scoring_equals_batch(spark, small, scratch):
+@pytest.mark.parametrize("kind", ["logistic", "network"])
+def test_stream_scoring_equals_batch(spark, small, scratch, kind):
     t = Tables(spark, small)
     train, _ = training.holdout(Tables(spark, small).conn_records())
     model_path = f"{scratch}/model"
-    training.train_attack_classifier(train, model_path)
+    training.train_attack_classifier(train, model_path, kind=kind)
     q = training.start_trained_detection(spark, t.log_topic, model_path, f"{scratch}/events", f"{scratch}/ck",
                                          "earliest", runner.trigger_options(available_now=True))
     runner.run_until_done(q)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,8 @@ PARTS, SIZE, NONZEROS = 1 << 14, 32, 4
 TEXT_SLICE = 2_000_000
 #: At most so many labelled documents train the network, picked by a hash of their ids.
 MAX_TRAINING_DOCS = 20_000
+#: The table of word vectors is added up in so many ranges, each by up to so many tasks first.
+RANGES, TASKS_PER_RANGE = 32, 64
 HIDDEN, EPOCHS, BATCH, RATE, DECAY = 32, 40, 256, 0.003, 1e-4
 ACCEPT = 0.7
 
@@ -72,20 +74,27 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             for a, b in ((left, right), (right, left)):
                 for k in range(NONZEROS):
                     total += np.bincount(a * SIZE + places[b, k], signs[b, k], PARTS * SIZE)
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f4").tobytes()], pa.binary())], ["sums"])
+        yield from ranges(enumerate(total.reshape(RANGES, -1)))
+
+    def ranges(totals: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for place, total in totals:
+            yield pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([total.astype("<f4").tobytes()])],
+                                             ["place", "sums"])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(PARTS * SIZE)
+        totals = {}
         for batch in batches:
-            for value in batch.column("sums"):
-                total += np.frombuffer(value.as_buffer(), "<f4")
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f4").tobytes()], pa.binary())], ["sums"])
-
-    # One fixed-size row per task, added up in two steps of which neither holds more than two rows at a time.
-    folds = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partial = map_batches(docs.select("doc_id", "text"), sums, "sums binary").repartition(folds)
-    whole = map_batches(map_batches(partial, fold, "sums binary").repartition(1), fold, "sums binary").collect()[0]
-    vectors = np.frombuffer(whole["sums"], "<f4").reshape(PARTS, SIZE)
+            for place, value in zip(batch.column("place").to_pylist(), batch.column("sums")):
+                totals[place] = totals.get(place, 0) + np.frombuffer(value.as_buffer(), "<f4").astype(np.float64)
+        yield from ranges(totals.items())
+
+    # Two steps, so that what a task reads of a range stays small however many tasks read the documents.
+    schema = "place int, sums binary"
+    partial = map_batches(docs.select("doc_id", "text"), sums, schema).withColumn(
+        "task", F.spark_partition_id() % TASKS_PER_RANGE)
+    partial = map_batches(partial.repartition("place", "task").select("place", "sums"), fold, schema)
+    whole = sorted(map_batches(partial.repartition("place"), fold, schema).collect())  # as large as the vectors
+    vectors = np.frombuffer(b"".join(r["sums"] for r in whole), "<f4").reshape(PARTS, SIZE)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -164,7 +173,8 @@ def train_network(x: np.ndarray, y: np.ndarray, seed: int = 3) -> Network:
                 w -= RATE * m / (1 - 0.9 ** step) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     if len(aside):
         logits, grid = net.logits(x[aside]), np.geomspace(0.25, 8, 60)
-        loss = [np.mean(np.logaddexp(0, logits / t) - y[aside] * logits / t) for t in grid]
+        # A few rows say little about it: they move it away from 1 only by strong evidence.
+        loss = [np.mean(np.logaddexp(0, logits / t) - y[aside] * logits / t) + 10 * np.log(t) ** 2 / len(aside) for t in grid]
         net.temperature = float(grid[int(np.argmin(loss))])
     return net
 
@@ -179,8 +189,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     features = store(document_features(texts, word_vectors(texts)), "document-features")
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("bigint"), F.col(label).alias("label"))
-    rows = (features.where(~held_out()).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-            .limit(MAX_TRAINING_DOCS).select("features", "label").collect())
+    labelled = store(features.where(~held_out()).join(known, "doc_id").withColumn(
+        "draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)), "labelled-features")
+    # Only about as many as are wanted pass the first filter, so no task or driver sorts more than those.
+    share = 1.2 * MAX_TRAINING_DOCS / max(labelled.count(), 1)
+    rows = (labelled.where(F.col("draw") <= share).orderBy("draw", "doc_id", "label").limit(MAX_TRAINING_DOCS)
+            .select("features", "label").collect())
     x = np.array([np.frombuffer(r["features"], "<f4") for r in rows], np.float64).reshape(len(rows), 2 * SIZE)
     net = train_network(x, np.array([r["label"] for r in rows], np.float64))
 

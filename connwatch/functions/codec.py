@@ -41,6 +41,12 @@ def parse_log_event(text: Column) -> Column:
     return _one_object(text, spec.log_event_schema(text_type=T.VariantType()))
 
 
+def parse_sent_features(text: Column) -> Column:
+    """The features object of a log message text as a map, with every field under the name it was sent by."""
+    features = T.StructField("features", T.MapType(T.StringType(), T.VariantType()))
+    return only_document(_one_object(text, T.StructType([features])))["features"]
+
+
 def parse_status_event(text: Column) -> Column:
     """A status message text parsed once into its four text fields."""
     return _one_object(text, spec.status_event_schema())

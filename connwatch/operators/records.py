@@ -86,10 +86,33 @@ def category_frequencies(df: DataFrame) -> DataFrame:
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(w))
 
 
+def clean_label(label: Column) -> Column:
+    """A label without blanks around it, in lower case."""
+    return F.lower(F.regexp_replace(label, r"^[ \t]+|[ \t]+$", ""))
+
+
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Each distinct connection record once: record_id, the 41 features, label, copies and disagreeing.
+
+    Rows are the same record when all features are equal, nulls and NaN included.  The least ``record_id`` stays.  The
+    label is the clean label that most of its rows carry, on a tie the first in code-point order; null labels have no
+    vote.  ``disagreeing`` counts the rows with another label.  Repeats are combined within each task before they are
+    shuffled, so a record that makes up much of the table does not crowd one task.
+    """
+    votes = (df.select("record_id", *spec.FEATURES, clean_label(F.col(spec.LABEL)).alias("_label"))
+             .groupBy(*spec.FEATURES, "_label").agg(F.min("record_id").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    vote = F.when(F.col("_label").isNotNull(), F.struct((-F.col("_rows")).alias("less"), "_label"))
+    each = votes.groupBy(*spec.FEATURES).agg(
+        F.min("_first").alias("record_id"), F.sum("_rows").alias("copies"), F.min(vote).alias("_won"),
+        F.sum(F.when(F.col("_label").isNotNull(), F.col("_rows"))).alias("_voters"))
+    return each.select("record_id", *spec.FEATURES, F.col("_won._label").alias(spec.LABEL), "copies",
+                       F.coalesce(F.col("_voters") + F.col("_won.less"), F.lit(0)).alias("disagreeing"))
+
+
 def label_value_audit(df: DataFrame) -> DataFrame:
     """Every distinct label spelling, its count, its cleaned form and whether it is clean."""
     g = df.groupBy(spec.LABEL).agg(F.count(F.lit(1)).alias("rows"))
-    clean = F.lower(F.regexp_replace(F.col(spec.LABEL), r"^[ \t]+|[ \t]+$", ""))
+    clean = clean_label(F.col(spec.LABEL))
     return g.select(spec.LABEL, "rows", clean.alias("clean_label"),
                     F.coalesce(F.col(spec.LABEL) == clean, F.lit(False)).alias("is_clean"))
 

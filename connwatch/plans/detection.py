@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from connwatch import spec
-from connwatch.operators import features, parse, scoring
+from connwatch.operators import features, parse, scoring, thresholds
 from connwatch.sources.tables import Tables
 
 
@@ -97,6 +97,12 @@ def explain_attack_verdicts(messages: DataFrame, scaler, model, top: int = 3) ->
     return scoring.top_contributions(attacks, scaler, model, top)
 
 
+def tune_attack_threshold(messages: DataFrame, scaler, model, limits: tuple[int, ...] = thresholds.LIMITS) -> DataFrame:
+    """Per limit on false alarms in percent, the score above which to call an attack, and what that detects."""
+    s = scored_messages(messages, scaler, model).where(F.col(spec.LABEL).isNotNull())
+    return thresholds.alarm_thresholds(s.select("score", (F.col(spec.LABEL) != spec.NORMAL_LABEL).alias("is_attack")), limits)
+
+
 def feature_drift(messages: DataFrame, stats: DataFrame) -> DataFrame:
     """Live mean and spread of each numeric feature over scorable messages, against the fitted scaler."""
     flat = parse.flatten_log_events(messages)
@@ -158,3 +164,9 @@ def explain_attack_verdicts_table(spark: SparkSession, tables_dir: str) -> DataF
     """Why each flagged message was flagged, so an analyst need not guess."""
     t = Tables(spark, tables_dir)
     return explain_attack_verdicts(t.log_messages(), t.scaler(), t.linear_model())
+
+
+def tune_attack_threshold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to set the fixed model's threshold so that false alarms on live traffic stay bearable."""
+    t = Tables(spark, tables_dir)
+    return tune_attack_threshold(t.log_messages(), t.scaler(), t.linear_model())

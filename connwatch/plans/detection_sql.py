@@ -44,6 +44,25 @@ ranked AS (
 SELECT * FROM ranked WHERE "rank" <= 10
 """
 
+TUNE_ATTACK_THRESHOLD_SQL = scored_logs_cte() + """,
+e AS (SELECT score, "label" <> 'normal' AS is_attack FROM scored_logs WHERE "label" IS NOT NULL),
+n AS (SELECT count(*) FILTER (WHERE NOT is_attack) AS normals, count(*) FILTER (WHERE is_attack) AS attacks FROM e),
+t AS (
+  SELECT DISTINCT score, count(*) FILTER (WHERE NOT is_attack) OVER w AS false_alarms,
+         count(*) FILTER (WHERE is_attack) OVER w AS found
+  FROM e WINDOW w AS (ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)
+),
+lowest AS (
+  SELECT limit_percent, min({'s': score, 'f': false_alarms, 'a': found}) AS l
+  FROM t, n, (VALUES (1), (5), (10), (20)) limits(limit_percent)
+  WHERE normals > 0 AND false_alarms * 100 <= limit_percent * normals GROUP BY 1
+)
+SELECT limit_percent, l.s AS threshold, l.f / normals AS false_alarm_rate,
+       CASE WHEN attacks > 0 THEN l.a / attacks END AS recall,
+       CASE WHEN l.a + l.f > 0 THEN l.a / (l.a + l.f) END AS "precision"
+FROM lowest, n
+"""
+
 FEATURE_DRIFT_SQL = None  # built below, one aggregate per numeric feature
 
 

@@ -122,3 +122,16 @@ def augmented_balanced_table_job(records_df: DataFrame, out_path: str, n: int |
 def augmented_balanced_table_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = session.run_folder(spark, "augmented_balanced_table") + "/table"
     return augmented_balanced_table_job(Tables(spark, tables_dir).conn_records(), out)
+
+
+def dedupe_labelled_records_job(records_df: DataFrame, out_path: str) -> DataFrame:
+    """Write each distinct record once, with one label, and return the table as written."""
+    table = records.distinct_records(records_df)
+    table.write.mode("overwrite").parquet(out_path)
+    return records_df.sparkSession.read.schema(table.schema).parquet(out_path)
+
+
+def dedupe_labelled_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training table without repeats, which would bias training and leak into held-out rows."""
+    out = session.run_folder(spark, "dedupe_labelled_records") + "/table"
+    return dedupe_labelled_records_job(Tables(spark, tables_dir).conn_records(), out)

@@ -30,6 +30,20 @@ SELECT "label", "rows", lower(regexp_replace("label", '^[ \\t]+|[ \\t]+$', '', '
 FROM g
 """
 
+_FEATURES = ", ".join(f'"{c}"' for c in spec.FEATURES)
+
+DEDUPE_LABELLED_RECORDS_SQL = f"""WITH r AS (
+  SELECT record_id, lower(regexp_replace("label", '^[ \\t]+|[ \\t]+$', '', 'g')) AS said,
+         min(record_id) OVER (PARTITION BY {_FEATURES}) AS first_id
+  FROM conn_records
+),
+votes AS (SELECT first_id, said, count(*) AS n FROM r WHERE said IS NOT NULL GROUP BY ALL),
+won AS (SELECT * FROM votes QUALIFY row_number() OVER (PARTITION BY first_id ORDER BY n DESC, said) = 1),
+sizes AS (SELECT first_id, count(*) AS copies, count(said) AS voters FROM r GROUP BY first_id)
+SELECT c.record_id, {_FEATURES}, won.said AS "label", copies, coalesce(voters - won.n, 0) AS disagreeing
+FROM sizes JOIN conn_records c ON c.record_id = sizes.first_id LEFT JOIN won ON won.first_id = sizes.first_id
+"""
+
 FEATURE_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
     f"count(DISTINCT \"{c}\") AS distinct_values, CAST(min(\"{c}\") AS DOUBLE) AS min_value, "

@@ -8,12 +8,12 @@ import pytest
 
 import oracle
 from connwatch.plans import (delivery, delivery_sql, detection, detection_sql, ingest, ingest_sql, logs, logs_sql,
-                             records, records_sql, status, status_sql)
+                             records, records_sql, repair, repair_sql, status, status_sql)
 
 CASES = [
     (detection, detection_sql, ["current_device_status", "detection_confusion_matrix",
                                 "detection_quality_by_attack_type", "device_attack_share", "top_attacking_devices",
-                                "feature_drift"]),
+                                "feature_drift", "tune_attack_threshold"]),
     (logs, logs_sql, ["parse_log_events", "flatten_log_events", "select_model_features", "quarantine_log_messages",
                       "hourly_device_traffic", "devices_last_seen", "delivery_delay_profile", "late_log_events",
                       "dedupe_log_messages", "approx_top_services", "unseen_category_values",
@@ -23,7 +23,8 @@ CASES = [
                           "read_status_events"]),
     (records, records_sql, ["split_by_class", "class_counts", "category_domains", "category_frequencies",
                             "label_value_audit", "feature_profile", "running_class_counts", "standardize_features",
-                            "predict_attack", "fixed_model_metrics", "fit_scaler"]),
+                            "predict_attack", "fixed_model_metrics", "fit_scaler", "dedupe_labelled_records"]),
+    (repair, repair_sql, ["repair_rejected_messages"]),
     (delivery, delivery_sql, ["recover_lost_verdicts", "stream_latency_by_minute", "status_at_arrival"]),
     (ingest, ingest_sql, ["read_connections_csv", "csv_parse_errors", "load_connection_csv"]),
 ]

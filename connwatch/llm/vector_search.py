@@ -2,8 +2,9 @@
 
 Every distinct vector is a node of one shard's directed graph.  Nodes join the graph in growing batches: a greedy
 search proposes neighbours, and pruning keeps those that no closer neighbour already covers within a relaxed distance,
-so edges point in many directions.  A query runs a beam search in every shard, in blocks, and the shards' answers are
-merged.  Scores are inner products of the original vectors in double precision.
+so edges point in many directions.  A query runs a beam search in every shard, and the shards' answers are merged.  A
+search costs little more in a large shard than in a small one, so shards first grow with the table, up to a size at which
+they still find nearly all neighbours, and only then become more.  Queries travel to the shards.  Scores are inner products of the original vectors in double precision.
 
 Vectors that are null, zero, or hold nulls or non-finite components take no part; vectors of different length are never
 compared.  Equal vectors share a node that names their smallest ids, as many as an answer can hold, so ties go to the
@@ -13,7 +14,6 @@ smaller id however often a vector repeats.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from connwatch.llm.stored import store
 from connwatch.session import ship_package
 
-NODES_PER_SHARD, QUERIES_PER_BLOCK = 5000, 1000
+NODES_PER_SHARD, LEAST_SHARDS, QUERIES_PER_TASK = 20_000, 8, 50_000
 DEGREE, BEAM, EXPAND, RELAX, ENTRIES = 32, 96, 4, 1.2, 8
 SLICE = 256
 
@@ -119,7 +119,7 @@ def build_index(vectors: DataFrame, most_copies: int, nodes_per_shard: int = NOD
     copies = Window.partitionBy("vector").orderBy("vec_id")
     nodes = store(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= most_copies)
                   .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
-    shards = max(1, -(-nodes.count() // nodes_per_shard))
+    shards = max(LEAST_SHARDS, -(-nodes.count() // nodes_per_shard))
     placed = nodes.select("*", F.size("vector").alias("dimensions"),
                           F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"))
 
@@ -136,33 +136,33 @@ def build_index(vectors: DataFrame, most_copies: int, nodes_per_shard: int = NOD
         graph, "dimensions int, shard int, vectors binary, edges binary, ids array<array<bigint>>"), "vector-graphs"), shards
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, nodes_per_shard: int = NODES_PER_SHARD,
+            queries_per_task: int = QUERIES_PER_TASK) -> DataFrame:
     """The ``k`` rows of ``vectors`` nearest to each row of ``queries`` (both vec_id, embedding), itself excluded.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, by falling score and then rising ``vec_id``.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, by falling score and then rising ``vec_id``.  A task
+    holds one shard and about ``queries_per_task`` queries.
     """
     def usable(df: DataFrame) -> DataFrame:
         rows = df.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<float>").alias("vector"))
         return rows.where(F.col("vec_id").isNotNull() & is_searchable(F.col("vector")))
 
-    index, shards = build_index(usable(vectors), k + 1)
+    index, shards = build_index(usable(vectors), k + 1, nodes_per_shard)
     wanted = usable(queries)
-    blocks = max(1, -(-wanted.count() // QUERIES_PER_BLOCK))
-    grouped = (wanted.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-               .withColumn("dimensions", F.size("vector")).groupBy("dimensions", "block")
-               .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
-    asked = grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    offered = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                points = np.frombuffer(row.vectors, np.float32).reshape(len(row.ids), row.dimensions)
-                graph = ProximityGraph(points, np.frombuffer(row.edges, np.int32).reshape(len(points), -1))
-                ids = np.array([q["vec_id"] for q in row.queries])
-                own = np.array([q["vector"] for q in row.queries], np.float32)
-                for start in range(0, len(ids), SLICE):
-                    yield answers(graph, row.ids, ids[start:start + SLICE], own[start:start + SLICE])
+    parts = max(1, -(-wanted.count() // queries_per_task))
+    asked = (wanted.withColumn("dimensions", F.size("vector"))
+             .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    offered = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    def search(shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        for row in shard.itertuples() if len(asked) else ():
+            points = np.frombuffer(row.vectors, np.float32).reshape(len(row.ids), row.dimensions)
+            graph = ProximityGraph(points, np.frombuffer(row.edges, np.int32).reshape(len(points), -1))
+            ids, own = asked["vec_id"].to_numpy(), np.array(asked["vector"].tolist(), np.float32)
+            found += [answers(graph, row.ids, ids[i:i + SLICE], own[i:i + SLICE]) for i in range(0, len(ids), SLICE)]
+        return pd.concat(found[1:] or found, ignore_index=True)
 
     def answers(graph: ProximityGraph, node_ids, ids: np.ndarray, own: np.ndarray) -> pd.DataFrame:
         found, _ = graph.search(np.hstack([own, np.zeros((len(own), 1), np.float32)]))
@@ -173,8 +173,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             rows += [(q, v, -s) for s, v in sorted(hits)[:k]]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
-    found = (offered.join(asked, ["dimensions", "shard", "block"])
-             .mapInPandas(search, "query_id bigint, vec_id bigint, score double"))
+    place = ["dimensions", "shard", "part"]
+    found = (offered.groupBy(*place).cogroup(asked.groupBy(*place))
+             .applyInPandas(search, "query_id bigint, vec_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -191,7 +191,8 @@ def test_merged_wrappers_make_differences_optional():
     assert page_wrappers.merge(one, two) == [["<a", False], ["<h", True], ["+<p", False], ["/<a", False]]
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("sizes", [{}, {"nodes_per_shard": 60, "queries_per_task": 20}])
+def test_nearest_vectors(spark, sizes):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(1500, 16)).astype(np.float32)
     x[100:160] = x[7]  # one vector many times
@@ -199,7 +200,7 @@ def test_nearest_vectors(spark):
     rows += [(3000, None), (3001, [0.0] * 16), (3002, [float("nan")] * 16), (3003, [None] + [1.0] * 15), (3004, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     found = {}
-    for r in vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20).orderBy("query_id", "rank").collect():
+    for r in vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20, **sizes).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     assert len(found) == 75
     hits = 0
